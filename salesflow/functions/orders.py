@@ -66,13 +66,15 @@ def double_amount(token: Column) -> Column:
                   F.coalesce(special, body.try_cast("double")))
 
 
-def parse_fields(value: Column, amount: str = "decimal") -> dict[str, Column]:
+def parse_fields(value: Column, amount: str = "decimal",
+                 tokens: Column | None = None) -> dict[str, Column]:
     """Expressions for the parsed order fields and the reject reason.
 
     ``amount`` is ``"decimal"`` (exact money, the default) or ``"double"``.
-    ``reason`` is null for an accepted line.
+    ``reason`` is null for an accepted line.  ``tokens`` may name a column
+    that already holds ``line_tokens(value)``, so the split runs once per row.
     """
-    tokens = line_tokens(value)
+    tokens = line_tokens(value) if tokens is None else tokens
     token = amount_token(tokens)
     amt = decimal_amount(token) if amount == "decimal" else double_amount(token)
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))

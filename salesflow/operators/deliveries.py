@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.orders import parse_fields
+from salesflow.functions.orders import line_tokens, parse_fields
 from salesflow.schemas import DELIVERY_KEY, RECORD_KEY
 
 ORDER_FIELDS = ["order_id", "order_amt", "create_date", "province_id"]
@@ -47,9 +47,15 @@ def distinct_records(msgs: DataFrame) -> DataFrame:
 
 
 def parse_lines(df: DataFrame, amount: str = "decimal") -> DataFrame:
-    """Add the parsed order fields and ``reason`` (null when accepted)."""
-    fields = parse_fields(F.col("value"), amount)
-    return df.select("*", *[c.alias(n) for n, c in fields.items()])
+    """Add the parsed order fields and ``reason`` (null when accepted).
+
+    The TAB split is materialised in its own projection; the optimizer does
+    not inline an expensive expression into several consumers, so each line
+    is split once.
+    """
+    split = df.select("*", line_tokens(F.col("value")).alias("_tokens"))
+    fields = parse_fields(F.col("value"), amount, tokens=F.col("_tokens"))
+    return split.select(*df.columns, *[c.alias(n) for n, c in fields.items()])
 
 
 def accepted(parsed: DataFrame, keys: list[str]) -> DataFrame:
