@@ -37,9 +37,13 @@ def load_skip_replays(deltas: DataFrame) -> DataFrame:
 
 
 def restated_deltas(deltas: DataFrame) -> DataFrame:
-    """Deltas of the highest attempt of every batch (whole-batch replacement)."""
+    """Deltas of the highest attempt of every batch (whole-batch replacement).
+
+    A delta loaded twice for the same (batch, attempt, key) counts once.
+    """
     last = deltas.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-    return deltas.join(last, ["batch_id", "attempt"], "left_semi")
+    unique = deltas.dropDuplicates(["batch_id", "attempt", *TOTALS_KEY])
+    return unique.join(last, ["batch_id", "attempt"], "left_semi")
 
 
 def load_restate_batch(deltas: DataFrame) -> DataFrame:
