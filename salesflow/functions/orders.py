@@ -31,9 +31,13 @@ BAD_AMOUNT = "bad_amount"
 
 
 def line_tokens(value: Column) -> Column:
-    """Non-empty TAB-separated tokens of a line after deleting CR and LF."""
-    cleaned = F.regexp_replace(value, r"[\r\n]", "")
-    return F.regexp_extract_all(cleaned, F.lit(r"[^\t]+"), 0)
+    """Non-empty TAB-separated tokens of a line after deleting CR and LF.
+
+    ``translate`` deletes characters without a regex and a one-character
+    ``split`` takes the JVM's non-regex fast path; empty tokens are removed.
+    """
+    cleaned = F.translate(value, "\r\n", "")
+    return F.array_remove(F.split(cleaned, "\t"), "")
 
 
 def amount_token(tokens: Column) -> Column:

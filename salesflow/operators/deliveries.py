@@ -20,8 +20,8 @@ ORDER_FIELDS = ["order_id", "order_amt", "create_date", "province_id"]
 def distinct_deliveries(msgs: DataFrame) -> DataFrame:
     """One row per delivery ``(batch_id, attempt, partition, offset)``.
 
-    Copies of a delivery are equal rows, so any one of them stands for it.
-    The hash aggregate dedupes map-side before the shuffle.
+    Copies of a delivery are equal rows, so any one of them stands for it;
+    the aggregate drops copies map-side before the shuffle.
     """
     return msgs.dropDuplicates(DELIVERY_KEY)
 
@@ -49,11 +49,14 @@ def distinct_records(msgs: DataFrame) -> DataFrame:
 def parse_lines(df: DataFrame, amount: str = "decimal") -> DataFrame:
     """Add the parsed order fields and ``reason`` (null when accepted).
 
-    The TAB split is materialised in its own projection; the optimizer does
-    not inline an expensive expression into several consumers, so each line
-    is split once.
+    The token array is produced by a one-row generator (``inline`` of a
+    one-element array).  Filters on the parsed fields cannot be pushed below
+    a generator's output, so the optimizer does not substitute the split back
+    into every predicate that tests a field: each line is split once, in the
+    stage that reads it.
     """
-    split = df.select("*", line_tokens(F.col("value")).alias("_tokens"))
+    holder = F.array(F.struct(line_tokens(F.col("value")).alias("_tokens")))
+    split = df.select("*", F.inline(holder))
     fields = parse_fields(F.col("value"), amount, tokens=F.col("_tokens"))
     return split.select(*df.columns, *[c.alias(n) for n, c in fields.items()])
 
@@ -76,10 +79,16 @@ def parsed_deliveries(msgs: DataFrame, amount: str = "decimal") -> DataFrame:
 def record_orders(msgs: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Accepted orders, one per record (all deliveries count once).
 
-    With ``with_arrival`` each order also carries the ``arrival_ts`` of the
-    record's earliest delivery.
+    Records are collapsed first (one aggregate on the record key, combined
+    map-side), then each record's line is parsed once after the shuffle.
+    Every delivery of a record carries the same line; a delivery that landed
+    with a null value does not shadow the record's line.  With
+    ``with_arrival`` each order also carries the ``arrival_ts`` of the
+    record's earliest delivery, taken in the same aggregate.
     """
+    aggs = [F.any_value("value", True).alias("value")]
     if with_arrival:
-        return accepted(parse_lines(distinct_records(msgs)), RECORD_KEY + ["arrival_ts"])
-    records = msgs.groupBy(*RECORD_KEY).agg(F.any_value("value", True).alias("value"))
-    return accepted(parse_lines(records), RECORD_KEY)
+        aggs.append(F.min("arrival_ts").alias("arrival_ts"))
+    records = msgs.groupBy(*RECORD_KEY).agg(*aggs)
+    keys = RECORD_KEY + (["arrival_ts"] if with_arrival else [])
+    return accepted(parse_lines(records), keys)

@@ -43,9 +43,14 @@ def daily_totals(orders: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n_provinces")))
 
 
-def batch_deltas(parsed_deliveries: DataFrame) -> DataFrame:
-    """Contribution of each batch attempt to each day and province."""
-    ok = parsed_deliveries.where(F.col("reason").isNull())
+def batch_deltas(deliveries: DataFrame) -> DataFrame:
+    """Contribution of each batch attempt to each day and province.
+
+    ``deliveries`` holds one row per delivery with the parsed fields (and a
+    ``reason`` column when rejected lines are still present).
+    """
+    ok = deliveries.where(F.col("reason").isNull()) if "reason" in deliveries.columns \
+        else deliveries
     return totals_by(ok, ["batch_id", "attempt"] + TOTALS_KEY)
 
 

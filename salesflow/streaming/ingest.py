@@ -68,13 +68,17 @@ class TotalsIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        deliveries = batch.dropDuplicates(DELIVERY_KEY)
-        bounds = deliveries.agg(F.min("batch_id"), F.max("batch_id")).first()
-        lo, hi = bounds[0], bounds[1]
-        if lo is None:
-            return
-        in_range = F.col("batch_id").between(lo, hi)
+        deliveries = batch.dropDuplicates(DELIVERY_KEY).persist()
+        try:
+            bounds = deliveries.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if bounds[0] is not None:
+                self._ingest(spark, deliveries, bounds[0], bounds[1], epoch)
+        finally:
+            deliveries.unpersist()
 
+    def _ingest(self, spark: SparkSession, deliveries: DataFrame, lo: int, hi: int,
+                epoch: int) -> None:
+        in_range = F.col("batch_id").between(lo, hi)
         seen = read_epochs(spark, self.base, "seen", SEEN, before=epoch).where(in_range)
         fresh = deliveries.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
         parsed = parse_lines(fresh).persist()
@@ -84,8 +88,7 @@ class TotalsIngest:
                         .select(*DELIVERY_KEY, "value", "reason"), self.base, "rejects", epoch)
             deltas = batch_deltas(parsed)
             prior = read_epochs(spark, self.base, "applied", APPLIED, before=epoch).where(in_range)
-            applied = self._apply_rule(deltas, prior)
-            write_epoch(applied, self.base, "applied", epoch)
+            write_epoch(self._apply_rule(deltas, prior), self.base, "applied", epoch)
         finally:
             parsed.unpersist()
         applied = read_epochs(spark, self.base, "applied", APPLIED, only=[epoch]).drop("epoch")
