@@ -6,7 +6,8 @@ Per micro-batch (epoch ``N``) the job
    saw are removed with an anti-join against the ``seen`` history (read only
    for the epoch's batch-id range, which Parquet statistics prune to the
    newest files because batch ids grow with arrival);
-2. parses the lines and quarantines rejects with a reason (``rejects``);
+2. parses the lines and quarantines rejects with a reason (the ``seen``
+   history keeps the raw line and reason of every rejected delivery);
 3. aggregates the accepted orders to per (batch, attempt, day, province)
    deltas and applies the replay rule against the ``applied`` history:
 
@@ -19,7 +20,7 @@ Per micro-batch (epoch ``N``) the job
 4. folds the applied deltas into the totals snapshot of the previous epoch
    (``totals``, one row per day and province: small next to the input) and
    records, per topic batch, the new absolute totals of the keys it changed
-   (``sink``) and the running grand total (``grand``).
+   (``sink``); the running grand total is the sum of the snapshot.
 
 Every output is an ``epoch=N`` folder written with overwrite, and epoch ``N``
 reads only folders of earlier epochs, so re-running an epoch is harmless.
@@ -45,14 +46,12 @@ MODES = ("skip", "restate", "additive")
 SEEN = T.StructType([T.StructField("batch_id", T.LongType()),
                      T.StructField("attempt", T.IntegerType()),
                      T.StructField("kafka_partition", T.IntegerType()),
-                     T.StructField("kafka_offset", T.LongType())])
+                     T.StructField("kafka_offset", T.LongType()),
+                     T.StructField("value", T.StringType()),
+                     T.StructField("reason", T.StringType())])
 APPLIED = T.StructType([T.StructField("batch_id", T.LongType()),
                         T.StructField("attempt", T.IntegerType())] + list(TOTALS.fields))
-REJECTS = T.StructType(list(SEEN.fields) + [T.StructField("value", T.StringType()),
-                                            T.StructField("reason", T.StringType())])
 SINK = T.StructType([T.StructField("batch_id", T.LongType())] + list(TOTALS.fields))
-GRAND = T.StructType([T.StructField("sum_amt", SUM_AMOUNT),
-                      T.StructField("order_num", T.LongType())])
 
 
 @dataclass
@@ -83,9 +82,11 @@ class TotalsIngest:
         fresh = deliveries.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
         parsed = parse_lines(fresh).persist()
         try:
-            write_epoch(parsed.select(*DELIVERY_KEY), self.base, "seen", epoch)
-            write_epoch(parsed.where(F.col("reason").isNotNull())
-                        .select(*DELIVERY_KEY, "value", "reason"), self.base, "rejects", epoch)
+            # Delivery history and quarantine in one table: every new delivery's
+            # key, plus the raw line and reason when it was rejected.
+            rejected = F.col("reason").isNotNull()
+            write_epoch(parsed.select(*DELIVERY_KEY, F.when(rejected, F.col("value")).alias("value"),
+                                      "reason"), self.base, "seen", epoch)
             deltas = batch_deltas(parsed)
             prior = read_epochs(spark, self.base, "applied", APPLIED, before=epoch).where(in_range)
             write_epoch(self._apply_rule(deltas, prior), self.base, "applied", epoch)
@@ -157,15 +158,6 @@ class TotalsIngest:
                 .select(*SINK.fieldNames()))
         write_epoch(sink, self.base, "sink", epoch)
 
-        prev_grand_epoch = latest_epoch(spark, self.base, "grand", before=epoch)
-        prev_grand = (read_epochs(spark, self.base, "grand", GRAND, only=[prev_grand_epoch])
-                      .drop("epoch") if prev_grand_epoch is not None
-                      else spark.createDataFrame([], GRAND))
-        grand = (prev_grand.unionByName(applied.select("sum_amt", "order_num"))
-                 .agg(sum_amount("sum_amt").alias("sum_amt"),
-                      F.coalesce(F.sum("order_num"), F.lit(0)).cast("bigint").alias("order_num")))
-        write_epoch(grand, self.base, "grand", epoch)
-
 
 def start_totals_ingest(spark: SparkSession, root: str, base: str, mode: str = "skip",
                         available_now: bool = True, max_files_per_trigger: int | None = None):
@@ -213,11 +205,13 @@ def sink_current(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:
-    return read_epochs(spark, base, "rejects", REJECTS).drop("epoch")
+    """Rejected deliveries with their raw line and reason, over all epochs."""
+    return (read_epochs(spark, base, "seen", SEEN).where(F.col("reason").isNotNull())
+            .drop("epoch"))
 
 
 def running_grand_total(spark: SparkSession, base: str) -> DataFrame:
-    last = latest_epoch(spark, base, "grand")
-    if last is None:
-        return spark.createDataFrame([(None, 0)], GRAND)
-    return read_epochs(spark, base, "grand", GRAND, only=[last]).drop("epoch")
+    """Overall amount and count after the newest epoch (sum of its snapshot)."""
+    return current_totals(spark, base).agg(
+        sum_amount("sum_amt").alias("sum_amt"),
+        F.coalesce(F.sum("order_num"), F.lit(0)).cast("bigint").alias("order_num"))
