@@ -67,6 +67,9 @@ class TotalsIngest:
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
+        # A live topic carries no batch ids: the micro-batch is the batch.
+        batch = (batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch).cast("bigint")))
+                 .withColumn("attempt", F.coalesce("attempt", F.lit(1))))
         deliveries = batch.dropDuplicates(DELIVERY_KEY).persist()
         try:
             bounds = deliveries.agg(F.min("batch_id"), F.max("batch_id")).first()
@@ -163,6 +166,12 @@ def start_totals_ingest(spark: SparkSession, root: str, base: str, mode: str = "
                         available_now: bool = True, max_files_per_trigger: int | None = None):
     """Start the ingest stream over ``{root}/order_msgs`` with state under ``base``."""
     source = read_table_stream(spark, root, "order_msgs", max_files_per_trigger)
+    return run_totals_ingest(source, base, mode, available_now)
+
+
+def run_totals_ingest(source: DataFrame, base: str, mode: str = "skip",
+                      available_now: bool = True):
+    """Start the ingest over any stream in the landed layout (file or topic)."""
     writer = (source.writeStream.foreachBatch(TotalsIngest(base, mode))
               .option("checkpointLocation", f"{base}/_checkpoint")
               .queryName(f"order_totals_{mode}_{abs(hash(base)) % 10**8}"))
