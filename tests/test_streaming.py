@@ -126,3 +126,19 @@ def test_request_stream_answers(spark, split_root, tmp_root):
     answers.start_amount_answers(spark, split_root, base, lambda: totals_frame).awaitTermination()
     assert_same_rows(rows_of(answers.answered(spark, base)),
                      rows_of(request_jobs.order_amount_top5(spark, sf_dir(SF))))
+
+
+@pytest.mark.parametrize("stream_job, batch_job", [
+    ("order_totals_stream", order_jobs.load_skip_replays),
+    ("order_totals_stream_opaque", order_jobs.load_restate_batch),
+    ("order_totals_stream_additive", order_jobs.load_additive),
+    ("order_rejects_stream", order_jobs.order_rejects),
+    ("latest_amount_stream", order_jobs.latest_amount_by_province),
+    ("message_word_counts_stream", order_jobs.token_groups),
+    ("cell_edits_stream", cell_jobs.cells_apply_edits),
+])
+def test_stream_jobs_on_odd_tables(spark, stream_job, batch_job):
+    from salesflow.plans import streams
+    root = sf_dir("odd")
+    assert_same_rows(rows_of(getattr(streams, stream_job)(spark, root)),
+                     rows_of(batch_job(spark, root)))
