@@ -89,3 +89,10 @@ def message_words(msgs: DataFrame) -> DataFrame:
 
 def word_counts(msgs: DataFrame) -> DataFrame:
     return message_words(msgs).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def arrival_hour_totals(orders_with_arrival: DataFrame) -> DataFrame:
+    """Amount and orders per hour of arrival and province (intraday view)."""
+    hour = F.date_trunc("hour", F.col("arrival_ts")).cast("timestamp_ntz")
+    return (orders_with_arrival.groupBy(hour.alias("arrival_hour"), "province_id")
+            .agg(sum_amount().alias("sum_amt"), F.count(F.lit(1)).alias("order_num")))

@@ -102,6 +102,15 @@ def late_share_by_day(spark: SparkSession, root: str) -> DataFrame:
     return audits.late_share(record_orders(order_msgs(spark, root), with_arrival=True))
 
 
+def sales_by_arrival_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per hour of arrival (earliest delivery) and province.
+
+    Shows how the feed fills up during the day, whatever day the orders
+    belong to; each record counts once.
+    """
+    return audits.arrival_hour_totals(record_orders(order_msgs(spark, root), with_arrival=True))
+
+
 def duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
     return audits.duplicate_order_ids(record_orders(order_msgs(spark, root)))
 
