@@ -1,8 +1,13 @@
 """Streaming jobs run to completion over a folder of tables.
 
-Each job starts its stream with an ``availableNow`` trigger under a fresh run
-folder below ``spark.checkpoint.dir``, waits until everything available is
-processed, and returns the job's persisted result as a batch DataFrame.
+Each job starts its stream with an ``availableNow`` trigger under a run folder
+below ``spark.checkpoint.dir``, waits until everything available is processed,
+and returns the job's persisted result as a batch DataFrame.
+
+Jobs that read the same stream share one run folder per application and input
+folder: the first call ingests everything, later calls restart the stream from
+its checkpoint, which picks up only files that arrived since, and read the
+shared outputs (as the readers of one long-running ingest would).
 """
 
 from __future__ import annotations
@@ -14,8 +19,18 @@ from salesflow.sources.tables import read_table
 from salesflow.streaming import answers, edits, ingest, landing, words
 
 
+_RUNS: dict[tuple[str, str, str], str] = {}
+
+
+def _run_dir(spark: SparkSession, kind: str, root: str) -> str:
+    key = (spark.sparkContext.applicationId, kind, root)
+    if key not in _RUNS:
+        _RUNS[key] = new_run_dir(spark, kind)
+    return _RUNS[key]
+
+
 def _ingest(spark: SparkSession, root: str, mode: str) -> str:
-    base = new_run_dir(spark, f"order-totals-{mode}")
+    base = _run_dir(spark, f"order-totals-{mode}", root)
     ingest.start_totals_ingest(spark, root, base, mode).awaitTermination()
     return base
 
@@ -50,7 +65,7 @@ def order_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, root: str) -> str:
-    base = new_run_dir(spark, "landing")
+    base = _run_dir(spark, "landing", root)
     landing.start_landing(spark, root, base).awaitTermination()
     return base
 
