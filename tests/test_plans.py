@@ -25,10 +25,16 @@ def batch_jobs():
                 yield name, fn
 
 
+PAIR_JOINS = ("CartesianProduct", "BroadcastNestedLoopJoin")
+
+
 @pytest.mark.parametrize("name, fn", list(batch_jobs()))
-def test_no_python_in_plan(spark, name, fn):
-    text = plan_text(fn(spark, sf_dir("sf0.001")))
+def test_no_python_and_no_pairwise_joins(spark, name, fn):
+    df = fn(spark, sf_dir("sf0.001"))
+    df.write.format("noop").mode("overwrite").save()
+    text = plan_text(df)
     assert not any(node in text for node in PYTHON_NODES), name
+    assert not any(node in text for node in PAIR_JOINS), name
 
 
 def test_state_reset_filter_is_pushed(spark):
@@ -42,8 +48,9 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,value:string>" in text
 
 
-def test_top_n_uses_partial_group_limit(spark):
-    df = requests.order_amount_top5(spark, sf_dir("sf0.001"))
-    df._jdf.queryExecution().executedPlan()
+@pytest.mark.parametrize("job", [requests.order_amount_top5, requests.top_sales_by_day,
+                                 cells.cells_retain_versions])
+def test_top_n_uses_partial_group_limit(spark, job):
+    df = job(spark, sf_dir("sf0.001"))
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text

@@ -142,3 +142,30 @@ def test_stream_jobs_on_odd_tables(spark, stream_job, batch_job):
     root = sf_dir("odd")
     assert_same_rows(rows_of(getattr(streams, stream_job)(spark, root)),
                      rows_of(batch_job(spark, root)))
+
+
+class CrashAfterWrites(ingest.TotalsIngest):
+    """Ingest handler that fails once, after epoch 1 wrote its outputs (a made-up crash)."""
+
+    def __call__(self, batch, epoch):
+        super().__call__(batch, epoch)
+        if epoch == 1:
+            raise RuntimeError("simulated failure after the sink write")
+
+
+def test_recovery_after_crash_following_the_sink_write(spark, split_root, tmp_root):
+    from pyspark.errors import StreamingQueryException
+
+    from salesflow.sources.tables import read_table_stream
+
+    base = f"{tmp_root}/ingest"
+    source = read_table_stream(spark, split_root, "order_msgs", max_files_per_trigger=1)
+    crashing = (source.writeStream.foreachBatch(CrashAfterWrites(base))
+                .option("checkpointLocation", f"{base}/_checkpoint")
+                .trigger(availableNow=True).start())
+    with pytest.raises(StreamingQueryException):
+        crashing.awaitTermination()
+    ingest.start_totals_ingest(spark, split_root, base, max_files_per_trigger=1).awaitTermination()
+    expected = replay.load_skip_replays(batch_deltas(spark))
+    assert_same_rows(rows_of(ingest.current_totals(spark, base)), rows_of(expected))
+    assert_same_rows(rows_of(ingest.sink_current(spark, base).drop("batch_id")), rows_of(expected))
