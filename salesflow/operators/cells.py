@@ -77,63 +77,88 @@ def get_rows(current: DataFrame, scans: DataFrame) -> DataFrame:
     return gets.join(current, ["tbl", "row_key"]).select(*SCAN_OUTPUT)
 
 
-def _bin(col: Column, bin_len: int) -> Column:
-    return F.substring(col, 1, bin_len)
+def _bin(col: Column, bin_len) -> Column:
+    length = bin_len if isinstance(bin_len, Column) else F.lit(bin_len)
+    return F.substring(col, F.lit(1), length)
 
 
-def _key_bins(current: DataFrame, bin_len: int) -> DataFrame:
-    """Per table the sorted array of distinct row-key prefixes of ``bin_len``.
+# Candidate bin lengths (row-key prefix characters) and the most bins per table.
+BIN_LENGTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32)
+MAX_BINS = 20000
 
-    Its size is bounded by the alphabet to the power ``bin_len``, whatever the
-    number of cells, and there is one row per table.
+
+def bin_lengths(current: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+    """Per table the longest candidate prefix length with at most ``max_bins`` bins.
+
+    One pass of distinct-count sketches over the cells; the result has one row
+    per table.  Keys that share a long common prefix get long bins, so a scan
+    still touches few cells per bin, and the number of bins stays bounded.
     """
-    return (current.select("tbl", _bin(F.col("row_key"), bin_len).alias("bin")).distinct()
+    counts = current.groupBy("tbl").agg(*[
+        F.approx_count_distinct(F.substring("row_key", 1, n)).alias(f"n{n}")
+        for n in BIN_LENGTHS])
+    choice = F.lit(BIN_LENGTHS[0])
+    for n in BIN_LENGTHS[1:]:
+        choice = F.when(F.col(f"n{n}") <= max_bins, F.lit(n)).otherwise(choice)
+    return counts.select("tbl", choice.alias("bin_len"))
+
+
+def _key_bins(cells: DataFrame) -> DataFrame:
+    """Per table the sorted array of its distinct bins (bounded by ``bin_lengths``)."""
+    return (cells.select("tbl", "bin").distinct()
             .groupBy("tbl").agg(F.sort_array(F.collect_list("bin")).alias("bins")))
 
 
-def key_range_scans(current: DataFrame, scans: DataFrame, bin_len: int = 4) -> DataFrame:
+def key_range_scans(current: DataFrame, scans: DataFrame,
+                    bin_len: int | None = None) -> DataFrame:
     """``prefix``, ``columns`` and ``range`` scans as one binned equi-join.
 
-    Cells are keyed by ``(tbl, prefix of bin_len chars)``.  A long prefix maps
-    to its own bin; a short prefix or a range maps to the existing bins it can
-    touch (prefixes are monotone in the key, so a range ``[lo, hi)`` only
-    touches bins between the prefixes of ``lo`` and ``hi``).  The join then
-    runs on ``(tbl, bin)`` with the exact condition as a residual filter, so no
-    request is compared with cells outside its bins; AQE splits a crowded bin.
+    Cells are keyed by ``(tbl, first bin_len chars of row_key)``, with
+    ``bin_len`` chosen per table by ``bin_lengths`` unless given.  A long
+    prefix maps to its own bin; a short prefix or a range maps to the existing
+    bins it can touch (prefixes are monotone in the key, so a range
+    ``[lo, hi)`` only touches bins between the prefixes of ``lo`` and ``hi``).
+    The join then runs on ``(tbl, bin)`` with the exact condition as a residual
+    filter, so no request is compared with cells outside its bins; AQE splits
+    a crowded bin.
     """
+    lengths = (bin_lengths(current) if bin_len is None else
+               current.select("tbl").distinct().withColumn("bin_len", F.lit(bin_len)))
+    sized = current.join(F.broadcast(lengths), "tbl")
+    cells = sized.withColumn("bin", _bin(F.col("row_key"), F.col("bin_len")))
+
     kinds = scans.where(F.col("kind").isin("prefix", "columns", "range"))
     is_range = F.col("kind") == "range"
     lo = F.when(is_range, F.when(F.col("start_key") != "", F.col("start_key")))
     hi = F.when(is_range, F.when(F.col("stop_key") != "", F.col("stop_key")))
     prefix = F.when(~is_range, F.col("start_key"))
-    req = kinds.select("scan_id", "tbl", "kind", prefix.alias("prefix"), lo.alias("lo"),
-                       hi.alias("hi"), F.col("family").alias("want_family"),
-                       F.col("qualifiers").alias("want_qualifiers"))
-
-    direct = F.length("prefix") >= bin_len
-    long_prefix = req.where(direct).withColumn("bin", _bin(F.col("prefix"), bin_len))
-    spread = req.where(~direct | F.col("prefix").isNull()).join(
-        _key_bins(current, bin_len), "tbl")
+    req = (kinds.select("scan_id", "tbl", "kind", prefix.alias("prefix"), lo.alias("lo"),
+                        hi.alias("hi"), F.col("family").alias("want_family"),
+                        F.col("qualifiers").alias("want_qualifiers"))
+           .join(F.broadcast(lengths), "tbl"))
+
+    direct = F.length("prefix") >= F.col("bin_len")
+    long_prefix = req.where(direct).withColumn("bin", _bin(F.col("prefix"), F.col("bin_len")))
+    spread = req.where(~direct | F.col("prefix").isNull()).join(_key_bins(cells), "tbl")
     touches = F.filter(
         "bins",
         lambda x: F.when(F.col("prefix").isNotNull(), x.startswith(F.col("prefix")))
-        .otherwise((F.col("lo").isNull() | (x >= _bin(F.col("lo"), bin_len)))
-                   & (F.col("hi").isNull() | (x <= _bin(F.col("hi"), bin_len)))))
+        .otherwise((F.col("lo").isNull() | (x >= _bin(F.col("lo"), F.col("bin_len"))))
+                   & (F.col("hi").isNull() | (x <= _bin(F.col("hi"), F.col("bin_len"))))))
     short = spread.select(*req.columns, F.explode(touches).alias("bin"))
-    req_bins = long_prefix.unionByName(short)
+    req_bins = long_prefix.unionByName(short).drop("bin_len")
 
-    cells = current.withColumn("bin", _bin(F.col("row_key"), bin_len))
     in_range = (F.when(F.col("prefix").isNotNull(), F.col("row_key").startswith(F.col("prefix")))
                 .otherwise((F.col("lo").isNull() | (F.col("row_key") >= F.col("lo")))
                            & (F.col("hi").isNull() | (F.col("row_key") < F.col("hi")))))
     limited = (F.col("kind") == "columns") & (F.coalesce(F.size("want_qualifiers"), F.lit(0)) > 0)
     wanted = (~limited | ((F.col("family") == F.col("want_family"))
                           & F.array_contains("want_qualifiers", F.col("qualifier"))))
-    return (req_bins.join(cells, ["tbl", "bin"]).where(in_range & wanted)
+    return (req_bins.join(cells.drop("bin_len"), ["tbl", "bin"]).where(in_range & wanted)
             .select(*SCAN_OUTPUT))
 
 
-def bulk_scan(current: DataFrame, scans: DataFrame, bin_len: int = 4) -> DataFrame:
+def bulk_scan(current: DataFrame, scans: DataFrame, bin_len: int | None = None) -> DataFrame:
     return get_rows(current, scans).unionByName(key_range_scans(current, scans, bin_len))
 
 
