@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, history tables and lineage cuts live below it, so
-    every executor sees them.  The setting must be made by whoever launches the
-    session; the library never invents a machine-local folder.
+    every executor sees them.  The setting must be made by whoever launches a
+    session on a cluster.  Under ``local[N]``, where one machine does all the work,
+    a session without the setting gets a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -53,8 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if jdir.isDefined():
             root = jdir.get()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="salesflow-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
