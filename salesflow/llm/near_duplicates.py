@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import slices, spaced_words, utf8, written
@@ -168,6 +168,36 @@ def components(links: DataFrame) -> DataFrame:
         before = state
 
 
+def with_heads(members: DataFrame, order: Column) -> DataFrame:
+    """Pairs (a, b), a > b, of each ``node`` with the head of each ``band`` it is in,
+    where the two belong to different components.
+
+    The head is the node whose id, with the bits of ``order`` flipped, is least.
+    """
+    flipped = F.col("node").bitwiseXOR(order)
+    heads = (members.groupBy("band").agg(
+        F.min(flipped).alias("head"), F.min_by("component", flipped).alias("of_head"),
+        F.min("component").alias("lo"), F.max("component").alias("hi"))
+        .where("lo < hi")
+        .select("band", F.col("head").bitwiseXOR(order).alias("head"), "of_head"))
+    return (members.join(heads, "band").where("component != of_head")
+            .select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
+            .distinct())
+
+
+def _longer_keys(placed: DataFrame, turn: int) -> DataFrame:
+    """Keys of two bands each, for nodes that share a band with another component."""
+    bands = placed.select("node", "component", F.explode("bands").alias("band"))
+    several = bands.groupBy("band").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    loose = placed.join(bands.join(several, "band").select("node").distinct(), "node")
+    n = SLOTS // ROWS
+    keys = [F.xxhash64(F.lit(i * n + step), F.get("bands", F.lit(i)),
+                       F.get("bands", F.lit((i + step) % n)))
+            for step in (2 * turn + 1, 2 * turn + 2) for i in range(n)]
+    return loose.select("node", "component", F.explode(F.array(*keys)).alias("band"))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents that reach each other over pairs of similar texts.
 
@@ -178,44 +208,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     formed; rows that share a ``doc_id`` count as one document in the links. A row
     without an id takes part, but never names its group. Other columns are ignored.
 
-    Each bucket of equal band keys is first compared with its least member only. If
-    a bucket still holds several groups after that, members of different groups are
-    compared as well, so no link depends on which member came first.
+    Each bucket of equal band keys is compared with its least member. Where a bucket
+    still holds several groups after that, its members are dealt out again by keys
+    twice as long, each bucket with a head of its own, until a turn finds no new link.
+    The pairs compared grow with the documents, whatever the size of a bucket.
     """
     signed = written(_signed(docs, width), "near-duplicates-signed")
     nodes = written(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
              F.any_value("bands").alias("bands")), "near-duplicates-nodes")
-    members = nodes.select("node", F.explode("bands").alias("band"))
-    heads = members.groupBy("band").agg(
-        F.min("node").alias("b"), F.max("node").alias("other")).where("b < other").drop("other")
-    pairs = written(members.join(heads, "band").where("node > b")
-                    .select(F.col("node").alias("a"), "b").distinct(), "near-duplicates-pairs")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        ids = pairs.select("a").union(pairs.select("b")).distinct().toDF("doc_id")
-        return written(confirmed(pairs, _sets_of(docs, ids, width), percent),
-                       "near-duplicates-links")
-
-    links = compare(pairs)
+    single = nodes.withColumn("component", F.col("node"))
+    checked = written(with_heads(single.select(
+        "node", "component", F.explode("bands").alias("band")), F.lit(0)), "near-duplicates-pairs")
+    # Every node that shares a band is in a first pair, so later turns need no other sets.
+    sets = written(_sets_of(docs, checked.select("a").union(checked.select("b")).distinct()
+                            .toDF("doc_id"), width), "near-duplicates-sets")
+    links = written(confirmed(checked, sets, percent), "near-duplicates-links")
     groups = components(links)
-
-    placed = members.join(groups, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component"))
-    mixed_bands = (placed.groupBy("band")
-                   .agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                   .where("lo < hi").select("band"))
-    rest = placed.join(mixed_bands, "band")
-    left, right = (rest.toDF("band", n, f"of_{n}") for n in "ab")
-    across = (left.join(right, "band").where("of_a > of_b")
-              .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-              .distinct().join(pairs, ["a", "b"], "left_anti"))
-    across = written(across, "near-duplicates-across")
-    if not across.isEmpty():
-        more = compare(across)
-        if not more.isEmpty():
-            groups = components(links.union(more))
+    for turn in range(SLOTS // ROWS // 4 - 1):
+        placed = nodes.join(groups, "node", "left").select(
+            "node", "bands", F.coalesce("component", "node").alias("component"))
+        pairs = written(with_heads(_longer_keys(placed, turn), F.col("band"))
+                        .join(checked, ["a", "b"], "left_anti"), "near-duplicates-pairs")
+        more = written(confirmed(pairs, sets, percent), "near-duplicates-links")
+        if more.isEmpty():
+            break
+        checked, links = checked.union(pairs), links.union(more)
+        groups = components(links)
 
     ids = nodes.join(groups, "node", "left").select(
         "digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
