@@ -9,58 +9,41 @@ become several pieces, so only the last sequence needs padding.
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import running_starts, slices, written
 
-CACHE_WORDS = 400_000  # distinct words whose ids a Python worker remembers
-_ENCODERS: dict[str, WordEncoder] = {}
+# How byte-level BPE cuts a text before it merges bytes.
+PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+END_OF_TEXT = "<|endoftext|>"
 
 
-class WordEncoder:
-    """Token ids of whole texts, each distinct word tokenised once.
+@cache
+def encoding(path: str) -> tiktoken.Encoding:
+    """The tokenizer of a rank file, a base64 token and its id per line.
 
-    Byte-level BPE never merges across the step from a visible character to
-    white space, so a text's ids are those of its space-led words in a row. Only
-    a text where other white space stands before a space is tokenised in one go.
+    The end-of-text token takes the first free id and is recognised in texts.
     """
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks,
+                             special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def __call__(self, text: str) -> bytes:
-        """Little-endian 32-bit ids of ``text``."""
-        first, *rest = text.split(" ")
-        words = set(rest)
-        missing = [w for w in words if w not in self.words]
-        if first[-1:].isspace() or any(not w or w[-1].isspace() for w in missing):
-            return self._ids([text])[0]
-        if len(self.words) + len(missing) > CACHE_WORDS:
-            self.words.clear()
-            missing = list(words)
-        self.words.update(zip(missing, self._ids([" " + w for w in missing]), strict=True))
-        return self._ids([first])[0] + b"".join(map(self.words.__getitem__, rest))
-
-
-def _encoder(path: str) -> WordEncoder:
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
+def token_ids(text: str, path: str) -> bytes:
+    """Little-endian 32-bit ids of a whole text."""
+    ids = encoding(path).encode_to_numpy(text, allowed_special="all")
+    return ids.astype("<u4", copy=False).tobytes()
 
 
 def tokenised(docs: DataFrame, tokenizer: str, separator: int = 0) -> DataFrame:
@@ -72,9 +55,10 @@ def tokenised(docs: DataFrame, tokenizer: str, separator: int = 0) -> DataFrame:
     end = np.array([separator], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, part, before = _encoder(tokenizer), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches, most=4 << 20):
-            ids = [(ids_of(t) if t else b"") + end for t in batch.column("text").to_pylist()]
+            ids = [(token_ids(t, tokenizer) if t else b"") + end
+                   for t in batch.column("text").to_pylist()]
             sizes = np.fromiter((len(x) // 4 for x in ids), "i8", len(ids))
             ends = before + np.cumsum(sizes)
             yield pa.RecordBatch.from_arrays(

@@ -73,7 +73,7 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row per piece."""
-    pieces = packing.pack(read_corpus(spark, root, "documents"), vocabulary("byte_bpe_50k.json"))
+    pieces = packing.pack(read_corpus(spark, root, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 
