@@ -93,6 +93,9 @@ def word_counts(msgs: DataFrame) -> DataFrame:
 
 def arrival_hour_totals(orders_with_arrival: DataFrame) -> DataFrame:
     """Amount and orders per hour of arrival and province (intraday view)."""
-    hour = F.date_trunc("hour", F.col("arrival_ts")).cast("timestamp_ntz")
+    # Subtracting works on the zone-less time itself; truncating would pass through the
+    # session's time zone and shift hours that a clock change skips there.
+    hour = F.expr("arrival_ts - make_dt_interval(0, 0, minute(arrival_ts), "
+                  "extract(second from arrival_ts))")
     return (orders_with_arrival.groupBy(hour.alias("arrival_hour"), "province_id")
             .agg(sum_amount().alias("sum_amt"), F.count(F.lit(1)).alias("order_num")))

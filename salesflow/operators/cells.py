@@ -177,20 +177,20 @@ def put_writes(edits: DataFrame, store: DataFrame, ops=("put", "put_map")) -> Da
     """
     puts = _valid_family(edits.where(F.col("op").isin(*ops)), store)
     single = (puts.where(F.col("op") == "put")
-              .select("edit_id", "tbl", "row_key", "family",
+              .select("edit_id", F.lit(0).alias("i"), "tbl", "row_key", "family",
                       F.get("qualifiers", 0).alias("qualifier"), "version",
                       F.get("vals", 0).alias("value")))
     multi = (puts.where(F.col("op") == "put_map")
              .select("edit_id", "tbl", "row_key", "family", "version",
                      F.posexplode("qualifiers").alias("i", "qualifier"), "vals")
-             .select("edit_id", "tbl", "row_key", "family", "qualifier", "version",
+             .select("edit_id", "i", "tbl", "row_key", "family", "qualifier", "version",
                      F.get("vals", F.col("i")).alias("value")))
     return (single.unionByName(multi)
             .where(F.col("qualifier").isNotNull() & F.col("version").isNotNull()))
 
 
 def _latest_per_version(writes: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("edit_id", "value"))
+    latest = F.max(F.struct("edit_id", "i", "value"))
     return (writes.groupBy(*VERSION_KEY).agg(latest.alias("w"))
             .select(*VERSION_KEY, F.col("w.value").alias("value")))
 
@@ -241,7 +241,8 @@ def apply_edits(store: DataFrame, edits: DataFrame, n: int = MAX_VERSIONS) -> Da
     delete covers its column or row.  Among surviving writes of one version
     the latest edit wins.  All steps are joins and aggregations.
     """
-    stored = store.select(F.lit(-1).cast("bigint").alias("edit_id"), *CELL_COLUMNS)
+    stored = store.select(F.lit(-1).cast("bigint").alias("edit_id"), F.lit(0).alias("i"),
+                          *CELL_COLUMNS)
     versions = stored.unionByName(put_writes(edits, store))
     rows, cols = _deletes(edits)
     row_del = rows.groupBy("tbl", "row_key").agg(F.max("edit_id").alias("row_del"))
@@ -250,7 +251,7 @@ def apply_edits(store: DataFrame, edits: DataFrame, n: int = MAX_VERSIONS) -> Da
              .join(col_del, CELL_KEY, "left")
              .where(F.col("edit_id") > F.greatest(F.coalesce("row_del", F.lit(-2)),
                                                   F.coalesce("col_del", F.lit(-2)))))
-    latest = _latest_per_version(alive.select("edit_id", *CELL_COLUMNS))
+    latest = _latest_per_version(alive.select("edit_id", "i", *CELL_COLUMNS))
     return retain_versions(latest, n)
 
 
@@ -283,14 +284,16 @@ def decode_state_cells(current: DataFrame) -> DataFrame:
     """Typed rows from state cells holding ``{"txid": .., "val": ..}`` JSON."""
     state = current.where((F.col("tbl") == "state") & (F.col("family") == "cf")
                           & F.col("qualifier").rlike("^(amt|num)_.+"))
+    # A cell counts only if it is one whole JSON object with an unquoted number.
+    whole = F.col("value").rlike(r"^\s*\{[^{}]*\}\s*$") & ~F.col("value").rlike(r'"val"\s*:\s*"')
     return state.select(
         F.col("row_key").alias("create_date"),
         F.substring("qualifier", 1, 3).alias("metric"),
         F.substring("qualifier", 5, 1 << 30).alias("province_id"),
         "version",
-        F.get_json_object("value", "$.txid").try_cast("bigint").alias("txid"),
-        F.get_json_object("value", "$.val").try_cast("decimal(38,10)")
-        .try_cast("decimal(28,2)").alias("val"))
+        F.when(whole, F.get_json_object("value", "$.txid").try_cast("bigint")).alias("txid"),
+        F.when(whole, F.get_json_object("value", "$.val").try_cast("decimal(28,2)"))
+        .alias("val"))
 
 
 def drop_table(store: DataFrame, tbl: str) -> DataFrame:
@@ -305,5 +308,6 @@ def backfill_table(store: DataFrame, tbl: str, rows: DataFrame) -> DataFrame:
 
 def merge_cells(store: DataFrame, rows: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """Write ``rows`` into the store as puts, then keep ``n`` versions per cell."""
-    writes = rows.select(F.lit(0).cast("bigint").alias("edit_id"), *CELL_COLUMNS)
+    writes = rows.select(F.lit(0).cast("bigint").alias("edit_id"), F.lit(0).alias("i"),
+                         *CELL_COLUMNS)
     return retain_versions(apply_puts(store, writes), n)

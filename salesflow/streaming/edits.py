@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.cells import MAX_VERSIONS, apply_edits
+from salesflow.operators.cells import MAX_VERSIONS, apply_edits, retain_versions
 from salesflow.schemas import CELL_COLUMNS, WIDE_CELLS
 from salesflow.sources.tables import read_table_stream
 from salesflow.streaming.epochs import read_epochs, write_epoch
@@ -50,9 +50,10 @@ def start_edit_stream(spark: SparkSession, root: str, base: str, base_store: Dat
         edits = batch.dropDuplicates(["edit_id"]).persist()
         try:
             rows = edits.select(*ROW).distinct()
-            write_epoch(rows, base, "touched", epoch)
             current = _current_rows(batch.sparkSession, base_store, base, epoch, rows)
+            # Readers look for rows that "touched" lists, so these must be there first.
             write_epoch(apply_edits(current, edits, n), base, "rows", epoch)
+            write_epoch(rows, base, "touched", epoch)
         finally:
             edits.unpersist()
 
@@ -62,5 +63,7 @@ def start_edit_stream(spark: SparkSession, root: str, base: str, base_store: Dat
     return writer.start()
 
 
-def current_store(spark: SparkSession, base_store: DataFrame, base: str) -> DataFrame:
-    return _current_rows(spark, base_store, base, None)
+def current_store(spark: SparkSession, base_store: DataFrame, base: str,
+                  n: int = MAX_VERSIONS) -> DataFrame:
+    """The store after all edits so far, with ``n`` versions of every cell."""
+    return retain_versions(_current_rows(spark, base_store, base, None), n)
