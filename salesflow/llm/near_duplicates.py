@@ -144,28 +144,31 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         [pa.array([p[i] for p in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _settled(links: DataFrame) -> bool:
+    """True if every node leads to one root, and every root only to itself."""
+    ends = links.union(links.select("b", "b"))
+    return ends.groupBy("a").agg(F.min("b").alias("lo"), F.max("b").alias("hi")).where(
+        "lo < hi").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node reachable over ``links`` (a, b).
 
     Union-find shrinks the links of each partition to stars. Stars of different
     partitions are then merged in rounds: every node passes its least neighbour to
-    its larger neighbours, then to its smaller ones, until nothing changes. Nodes
+    its larger neighbours, then to its smaller ones, until only stars are left. Nodes
     without links are left out.
     """
-    links = written(links.mapInArrow(_local_roots, "a long, b long"), "components")
-    before = None
-    while True:
+    links = written(links.mapInArrow(_local_roots, "a long, b long").distinct(), "components")
+    while not _settled(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), "low").distinct()
+        up = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), "low")
         root = up.groupBy("a").agg(F.min("low").alias("root"))
         links = written(
             up.join(root, "a").where("low > root").select(F.col("low").alias("a"), "root")
             .union(root).distinct().toDF("a", "b"), "components")
-        state = links.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if state == before:
-            return links.toDF("node", "component")
-        before = state
+    return links.toDF("node", "component")
 
 
 def with_heads(members: DataFrame, order: Column) -> DataFrame:
@@ -234,8 +237,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         more = written(confirmed(pairs, sets, percent), "near-duplicates-links")
         if more.isEmpty():
             break
-        checked, links = checked.union(pairs), links.union(more)
-        groups = components(links)
+        checked = checked.union(pairs)
+        groups = components(groups.toDF("a", "b").union(more))
 
     ids = nodes.join(groups, "node", "left").select(
         "digest_a", "digest_b", F.coalesce("component", "node").alias("component"))
