@@ -30,19 +30,16 @@ def distinct_records(msgs: DataFrame) -> DataFrame:
     """One row per record ``(partition, offset)`` with its earliest delivery.
 
     ``batch_id``, ``attempt`` and ``arrival_ts`` come from the delivery that
-    landed first (ties by batch and attempt).  Every delivery of a record
-    carries the same line; when some landed with a null value, the non-null
-    line is the record's.
+    landed first (ties by batch and attempt).  Some deliveries may carry a null
+    where others carry the text: ``msg_key`` and ``value`` are, each on its own,
+    the first that is not null in that order.
     """
-    first = F.min(F.struct("arrival_ts", "batch_id", "attempt"))
+    order = "struct(arrival_ts, batch_id, attempt)"
     return (msgs.groupBy(*RECORD_KEY)
-            .agg(first.alias("first"),
-                 F.any_value("msg_key", True).alias("msg_key"),
-                 F.any_value("value", True).alias("value"))
-            .select(*RECORD_KEY,
-                    F.col("first.batch_id").alias("batch_id"),
-                    F.col("first.attempt").alias("attempt"),
-                    F.col("first.arrival_ts").alias("arrival_ts"),
+            .agg(F.expr(f"min({order})").alias("first"),
+                 *[F.expr(f"min_by({c}, {order}) FILTER (WHERE {c} IS NOT NULL)").alias(c)
+                   for c in ("msg_key", "value")])
+            .select(*RECORD_KEY, "first.batch_id", "first.attempt", "first.arrival_ts",
                     "msg_key", "value"))
 
 

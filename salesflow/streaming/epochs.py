@@ -23,6 +23,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def complete_epochs(spark: SparkSession, base: str, name: str) -> list[int]:
     """Epochs of ``name`` whose write finished (``_SUCCESS`` present), sorted."""
     fs, root = _fs(spark, f"{base}/{name}")
@@ -56,7 +61,7 @@ def read_epochs(spark: SparkSession, base: str, name: str, schema: T.StructType,
         epochs = [e for e in epochs if e in set(only)]
     full = with_epoch(schema)
     if not epochs:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).where("false")  # lets the planner prune it
     paths = [epoch_path(base, name, e) for e in epochs]
     return (spark.read.schema(full).option("basePath", f"{base}/{name}")
             .parquet(*paths))

@@ -9,21 +9,17 @@ Per micro-batch (epoch ``N``) the job
 2. parses the lines and quarantines rejects with a reason (the ``seen``
    history keeps the raw line and reason of every rejected delivery);
 3. aggregates the accepted orders to per (batch, attempt, day, province)
-   deltas and applies the replay rule against the ``applied`` history:
-
-   * ``skip``: a key takes the lowest attempt of each batch (a later part
-     of the same attempt still adds);
-   * ``restate``: a newer attempt first cancels what earlier attempts of its
-     batch contributed (compensating deltas), then adds itself;
-   * ``additive``: every delivery adds;
-
-4. folds the applied deltas into the totals snapshot of the previous epoch
+   deltas and keeps them all; what a batch contributes under the replay rule is
+   worked out anew from every delta it has so far, and the change goes to
+   ``applied``, so the order in which attempts arrive does not matter;
+4. folds these changes into the totals snapshot of the previous epoch
    (``totals``, one row per day and province: small next to the input) and
-   records, per topic batch, the new absolute totals of the keys it changed
-   (``sink``); the running grand total is the sum of the snapshot.
+   writes, to a ``sink`` folder per topic batch, the absolute totals after that
+   batch of the keys it changed. A batch that comes late also updates the
+   folders of later batches. The running grand total is the sum of the snapshot.
 
-Every output is an ``epoch=N`` folder written with overwrite, and epoch ``N``
-reads only folders of earlier epochs, so re-running an epoch is harmless.
+Every other output is an ``epoch=N`` folder written with overwrite, and epoch
+``N`` reads only its own and earlier epochs, so re-running an epoch is harmless.
 """
 
 from __future__ import annotations
@@ -35,13 +31,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesflow.operators.deliveries import parse_lines
+from salesflow.operators.replay import restated_deltas, skip_replay_deltas
 from salesflow.operators.totals import batch_deltas, merge_totals, sum_amount
 from salesflow.schemas import DELIVERY_KEY, SUM_AMOUNT, TOTALS, TOTALS_KEY
 from salesflow.sources.tables import read_table_stream
-from salesflow.streaming.epochs import (
-    latest_epoch, read_epochs, write_epoch)
+from salesflow.streaming.epochs import latest_epoch, path_exists, read_epochs, write_epoch
 
-MODES = ("skip", "restate", "additive")
+# What a batch contributes, given the deltas of all its attempts.
+MODES = {"skip": skip_replay_deltas, "restate": restated_deltas, "additive": lambda d: d}
+BATCH_KEY = ["batch_id", *TOTALS_KEY]
 
 SEEN = T.StructType([T.StructField("batch_id", T.LongType()),
                      T.StructField("attempt", T.IntegerType()),
@@ -49,8 +47,8 @@ SEEN = T.StructType([T.StructField("batch_id", T.LongType()),
                      T.StructField("kafka_offset", T.LongType()),
                      T.StructField("value", T.StringType()),
                      T.StructField("reason", T.StringType())])
-APPLIED = T.StructType([T.StructField("batch_id", T.LongType()),
-                        T.StructField("attempt", T.IntegerType())] + list(TOTALS.fields))
+DELTAS = T.StructType([T.StructField("batch_id", T.LongType()),
+                       T.StructField("attempt", T.IntegerType())] + list(TOTALS.fields))
 SINK = T.StructType([T.StructField("batch_id", T.LongType())] + list(TOTALS.fields))
 
 
@@ -63,7 +61,7 @@ class TotalsIngest:
 
     def __post_init__(self):
         if self.mode not in MODES:
-            raise ValueError(f"mode must be one of {MODES}")
+            raise ValueError(f"mode must be one of {list(MODES)}")
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -90,76 +88,59 @@ class TotalsIngest:
             rejected = F.col("reason").isNotNull()
             write_epoch(parsed.select(*DELIVERY_KEY, F.when(rejected, F.col("value")).alias("value"),
                                       "reason"), self.base, "seen", epoch)
-            deltas = batch_deltas(parsed)
-            prior = read_epochs(spark, self.base, "applied", APPLIED, before=epoch).where(in_range)
-            write_epoch(self._apply_rule(deltas, prior), self.base, "applied", epoch)
+            write_epoch(batch_deltas(parsed), self.base, "deltas", epoch)
         finally:
             parsed.unpersist()
-        applied = read_epochs(spark, self.base, "applied", APPLIED, only=[epoch]).drop("epoch")
-        self._fold(spark, applied, epoch)
-
-    # -- replay rules ----------------------------------------------------
-    def _apply_rule(self, deltas: DataFrame, prior: DataFrame) -> DataFrame:
-        if self.mode == "additive":
-            return deltas.select(*APPLIED.fieldNames())
-        if self.mode == "skip":
-            return self._skip(deltas, prior)
-        return self._restate(deltas, prior)
-
-    @staticmethod
-    def _skip(deltas: DataFrame, prior: DataFrame) -> DataFrame:
-        """Lowest attempt per batch and key; a continued attempt still adds."""
-        done = (prior.groupBy("batch_id", *TOTALS_KEY)
-                .agg(F.min("attempt").alias("done_attempt")))
-        first_here = Window.partitionBy("batch_id", *TOTALS_KEY)
-        joined = (deltas.join(done, ["batch_id", *TOTALS_KEY], "left")
-                  .withColumn("lowest", F.min("attempt").over(first_here)))
-        keep = F.when(F.col("done_attempt").isNotNull(),
-                      F.col("attempt") == F.col("done_attempt")) \
-            .otherwise(F.col("attempt") == F.col("lowest"))
-        return joined.where(keep).select(*APPLIED.fieldNames())
-
-    @staticmethod
-    def _restate(deltas: DataFrame, prior: DataFrame) -> DataFrame:
-        """Newest attempt per batch replaces the batch's earlier contribution."""
-        newest = deltas.groupBy("batch_id").agg(F.max("attempt").alias("new_attempt"))
-        before = prior.groupBy("batch_id").agg(F.max("attempt").alias("old_attempt"))
-        plan = newest.join(before, "batch_id", "left").where(
-            F.col("old_attempt").isNull() | (F.col("new_attempt") >= F.col("old_attempt")))
-        adds = deltas.join(plan.withColumnRenamed("new_attempt", "attempt"),
-                           ["batch_id", "attempt"], "left_semi")
-        replaced = plan.where(F.col("new_attempt") > F.col("old_attempt"))
-        cancel = (prior.join(replaced, "batch_id", "left_semi")
-                  .groupBy("batch_id", *TOTALS_KEY)
-                  .agg((-sum_amount("sum_amt")).cast(SUM_AMOUNT).alias("sum_amt"),
-                       (-F.sum("order_num")).cast("bigint").alias("order_num"))
-                  .join(replaced.select("batch_id", F.col("new_attempt").alias("attempt")),
-                        "batch_id"))
-        return adds.select(*APPLIED.fieldNames()).unionByName(
-            cancel.select(*APPLIED.fieldNames()))
-
-    # -- snapshots -------------------------------------------------------
-    def _fold(self, spark: SparkSession, applied: DataFrame, epoch: int) -> None:
+        new = read_epochs(spark, self.base, "deltas", DELTAS, only=[epoch])
+        prior = (read_epochs(spark, self.base, "deltas", DELTAS, before=epoch).where(in_range)
+                 .join(new.select("batch_id").distinct(), "batch_id", "left_semi")
+                 .select(*new.columns))
+        write_epoch(self._changes(prior, new), self.base, "applied", epoch)
+        self._fold(spark, epoch)
+
+    def _contributions(self, deltas: DataFrame) -> DataFrame:
+        """What each batch adds to each key, given all its deltas so far."""
+        attempts = merge_totals(deltas, ["batch_id", "attempt", *TOTALS_KEY])
+        return merge_totals(MODES[self.mode](attempts), BATCH_KEY)
+
+    def _changes(self, prior: DataFrame, new: DataFrame) -> DataFrame:
+        """How the ``new`` deltas change the contributions of their batches."""
+        before = self._contributions(prior).select(
+            *BATCH_KEY, (-F.col("sum_amt")).cast(SUM_AMOUNT).alias("sum_amt"),
+            (-F.col("order_num")).alias("order_num"))
+        after = self._contributions(prior.union(new))
+        return merge_totals(after.unionByName(before), BATCH_KEY).where(
+            "order_num != 0 or sum_amt != 0")
+
+    def _fold(self, spark: SparkSession, epoch: int) -> None:
+        applied = read_epochs(spark, self.base, "applied", SINK, only=[epoch])
         prev_epoch = latest_epoch(spark, self.base, "totals", before=epoch)
-        prev = (read_epochs(spark, self.base, "totals", TOTALS, only=[prev_epoch]).drop("epoch")
-                if prev_epoch is not None else spark.createDataFrame([], TOTALS))
-        totals = merge_totals(prev.unionByName(applied.select(*TOTALS.fieldNames())))
+        prev = read_epochs(spark, self.base, "totals", TOTALS,
+                           only=[] if prev_epoch is None else [prev_epoch])
+        totals = merge_totals(prev.select(*TOTALS.fieldNames()).unionByName(
+            applied.select(*TOTALS.fieldNames())))
         write_epoch(totals, self.base, "totals", epoch)
 
-        per_batch = merge_totals(applied, ["batch_id", *TOTALS_KEY])
-        changed = applied.where(F.col("order_num") > 0).select("batch_id", *TOTALS_KEY).distinct()
-        running = Window.partitionBy(*TOTALS_KEY).orderBy("batch_id").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow)
-        base_vals = prev.select(*TOTALS_KEY, F.col("sum_amt").alias("s0"),
-                                F.col("order_num").alias("n0"))
-        sink = (per_batch.join(base_vals, TOTALS_KEY, "left")
-                .withColumn("sum_amt", (F.coalesce("s0", F.lit(0)) + F.sum("sum_amt").over(running))
-                            .cast(SUM_AMOUNT))
-                .withColumn("order_num", (F.coalesce("n0", F.lit(0))
-                                          + F.sum("order_num").over(running)).cast("bigint"))
-                .join(changed, ["batch_id", *TOTALS_KEY], "left_semi")
-                .select(*SINK.fieldNames()))
-        write_epoch(sink, self.base, "sink", epoch)
+        first = applied.agg(F.min("batch_id")).first()[0]
+        if first is None:
+            return
+        # The totals after a batch are the newest totals without what later batches added.
+        added = merge_totals(
+            read_epochs(spark, self.base, "applied", SINK, before=epoch + 1)
+            .where(F.col("batch_id") >= first), BATCH_KEY).where("order_num > 0")
+        later = Window.partitionBy(*TOTALS_KEY).orderBy(F.desc("batch_id")).rowsBetween(
+            Window.unboundedPreceding, -1)
+        newest = read_epochs(spark, self.base, "totals", TOTALS, only=[epoch]).select(
+            *TOTALS_KEY, F.col("sum_amt").alias("all_amt"), F.col("order_num").alias("all_num"))
+        rows = added.select(
+            *BATCH_KEY, F.coalesce(F.sum("sum_amt").over(later), F.lit(0)).alias("later_amt"),
+            F.coalesce(F.sum("order_num").over(later), F.lit(0)).alias("later_num")).join(
+            newest, TOTALS_KEY).select(
+            *BATCH_KEY, (F.col("all_amt") - F.col("later_amt")).cast(SUM_AMOUNT).alias("sum_amt"),
+            (F.col("all_num") - F.col("later_num")).cast("bigint").alias("order_num"))
+        (rows.repartition("batch_id").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
+         .parquet(f"{self.base}/sink"))
 
 
 def start_totals_ingest(spark: SparkSession, root: str, base: str, mode: str = "skip",
@@ -191,26 +172,17 @@ def current_totals(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sink_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Per topic batch and changed key, the absolute totals after that batch.
-
-    A batch continued in a later epoch has its rows rewritten there, so the
-    row of the newest epoch wins.  Only complete epoch folders are read.
-    """
-    rows = read_epochs(spark, base, "sink", SINK)
-    newest = F.max(F.struct("epoch", "sum_amt", "order_num"))
-    return (rows.groupBy("batch_id", *TOTALS_KEY).agg(newest.alias("r"))
-            .select("batch_id", *TOTALS_KEY, F.col("r.sum_amt").alias("sum_amt"),
-                    F.col("r.order_num").alias("order_num")))
+    """Per topic batch and changed key, the absolute totals after that batch."""
+    if not path_exists(spark, f"{base}/sink"):
+        return spark.createDataFrame([], SINK)
+    return spark.read.schema(SINK).parquet(f"{base}/sink").select(*SINK.fieldNames())
 
 
 def sink_current(spark: SparkSession, base: str) -> DataFrame:
     """What a live reader of the sink sees: each key's row of its newest batch."""
-    rows = read_epochs(spark, base, "sink", SINK)
-    newest = F.max(F.struct("batch_id", "epoch", "sum_amt", "order_num"))
-    return (rows.groupBy(*TOTALS_KEY).agg(newest.alias("r"))
-            .select(*TOTALS_KEY, F.col("r.sum_amt").alias("sum_amt"),
-                    F.col("r.order_num").alias("order_num"),
-                    F.col("r.batch_id").alias("batch_id")))
+    newest = F.max(F.struct("batch_id", "sum_amt", "order_num"))
+    return (sink_rows(spark, base).groupBy(*TOTALS_KEY).agg(newest.alias("r"))
+            .select(*TOTALS_KEY, "r.sum_amt", "r.order_num", "r.batch_id"))
 
 
 def quarantined(spark: SparkSession, base: str) -> DataFrame:

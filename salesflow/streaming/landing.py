@@ -1,14 +1,11 @@
 """Landing raw topic records once each, and the latest order per province.
 
 A record ``(kafka_partition, kafka_offset)`` may be delivered many times
-(replays, landed copies).  Each epoch keeps the earliest delivery of every
-record it carries, drops records an earlier epoch already landed (anti-join
-against the landed table, read only for the epoch's offset range so Parquet
-statistics prune old files), and appends the rest as ``landed/epoch=N``.
-
-The same pass maintains ``latest``: per province the newest accepted record
-by (time of earliest delivery, partition, offset), merged with the snapshot
-of the previous epoch (one row per province).
+(replays, landed copies), and not always in order of arrival.  Each epoch
+appends to ``landed/epoch=N`` the records that are new, that were delivered
+earlier than known so far, or that bring a text where only nulls were known; it
+reads the landed table only for the epoch's offset range, so Parquet statistics
+prune old files.  Readers resolve each record to its earliest delivery.
 """
 
 from __future__ import annotations
@@ -19,64 +16,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from salesflow.operators.audits import latest_per_province
 from salesflow.operators.deliveries import accepted, distinct_records, parse_lines
-from salesflow.schemas import AMOUNT, RECORD_KEY
+from salesflow.schemas import RECORD_KEY
 from salesflow.sources.tables import read_table_stream
-from salesflow.streaming.epochs import latest_epoch, read_epochs, write_epoch
+from salesflow.streaming.epochs import read_epochs, write_epoch
 
 LANDED = T.StructType([
     T.StructField("kafka_partition", T.IntegerType()),
     T.StructField("kafka_offset", T.LongType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("attempt", T.IntegerType()),
     T.StructField("arrival_ts", T.TimestampNTZType()),
     T.StructField("msg_key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
-LATEST = T.StructType([
-    T.StructField("province_id", T.StringType()),
-    T.StructField("order_id", T.StringType()),
-    T.StructField("order_amt", AMOUNT),
-    T.StructField("create_date", T.StringType()),
-    T.StructField("arrival_ts", T.TimestampNTZType()),
-    T.StructField("kafka_partition", T.IntegerType()),
-    T.StructField("kafka_offset", T.LongType()),
-])
-
 
 @dataclass
 class RecordLanding:
     """``foreachBatch`` handler landing records once, under ``base``."""
 
     base: str
-    track_latest: bool = True
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        records = distinct_records(batch)
-        bounds = records.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
-        if bounds[0] is None:
+        low, high = batch.agg(F.min("kafka_offset"), F.max("kafka_offset")).first()
+        if low is None:
             return
-        landed = (read_epochs(spark, self.base, "landed", LANDED, before=epoch)
-                  .where(F.col("kafka_offset").between(bounds[0], bounds[1])))
-        fresh = (records.join(landed.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-                 .select(*LANDED.fieldNames()))
-        write_epoch(fresh, self.base, "landed", epoch)
-        if self.track_latest:
-            self._latest(spark, epoch)
-
-    def _latest(self, spark: SparkSession, epoch: int) -> None:
-        new = read_epochs(spark, self.base, "landed", LANDED, only=[epoch]).drop("epoch")
-        orders = accepted(parse_lines(new), RECORD_KEY + ["arrival_ts"])
-        prev_epoch = latest_epoch(spark, self.base, "latest", before=epoch)
-        prev = (read_epochs(spark, self.base, "latest", LATEST, only=[prev_epoch]).drop("epoch")
-                if prev_epoch is not None else spark.createDataFrame([], LATEST))
-        candidates = orders.select(*LATEST.fieldNames()).unionByName(prev)
-        newest = F.max(F.struct("arrival_ts", *RECORD_KEY, "order_id", "order_amt",
-                                "create_date"))
-        merged = (candidates.groupBy("province_id").agg(newest.alias("l"))
-                  .select("province_id", "l.order_id", "l.order_amt", "l.create_date",
-                          "l.arrival_ts", "l.kafka_partition", "l.kafka_offset"))
-        write_epoch(merged, self.base, "latest", epoch)
+        known = distinct_records(
+            read_epochs(spark, self.base, "landed", LANDED, before=epoch)
+            .where(F.col("kafka_offset").between(low, high))).select(
+            *RECORD_KEY, F.struct("arrival_ts", "batch_id", "attempt").alias("known_first"),
+            F.col("msg_key").isNull().alias("no_key"), F.col("value").isNull().alias("no_value"))
+        adds = (F.col("known_first").isNull()
+                | (F.struct("arrival_ts", "batch_id", "attempt") < F.col("known_first"))
+                | (F.col("no_key") & F.col("msg_key").isNotNull())
+                | (F.col("no_value") & F.col("value").isNotNull()))
+        fresh = distinct_records(batch).join(known, RECORD_KEY, "left").where(adds)
+        write_epoch(fresh.select(*LANDED.fieldNames()), self.base, "landed", epoch)
 
 
 def start_landing(spark: SparkSession, root: str, base: str, available_now: bool = True,
@@ -89,13 +66,11 @@ def start_landing(spark: SparkSession, root: str, base: str, available_now: bool
 
 
 def landed_records(spark: SparkSession, base: str) -> DataFrame:
-    return read_epochs(spark, base, "landed", LANDED).drop("epoch")
+    """Every record once, with batch and time of its earliest delivery."""
+    return distinct_records(read_epochs(spark, base, "landed", LANDED)).drop("attempt")
 
 
 def latest_by_province(spark: SparkSession, base: str) -> DataFrame:
-    last = latest_epoch(spark, base, "latest")
-    if last is None:
-        return spark.createDataFrame([], LATEST).drop("kafka_partition", "kafka_offset")
-    return (read_epochs(spark, base, "latest", LATEST, only=[last])
-            .select("province_id", "order_id", "order_amt", "create_date", "arrival_ts"))
-
+    """Per province the accepted order whose record arrived last."""
+    orders = accepted(parse_lines(landed_records(spark, base)), [*RECORD_KEY, "arrival_ts"])
+    return latest_per_province(orders)

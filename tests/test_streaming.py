@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -169,3 +170,52 @@ def test_recovery_after_crash_following_the_sink_write(spark, split_root, tmp_ro
     expected = replay.load_skip_replays(batch_deltas(spark))
     assert_same_rows(rows_of(ingest.current_totals(spark, base)), rows_of(expected))
     assert_same_rows(rows_of(ingest.sink_current(spark, base).drop("batch_id")), rows_of(expected))
+
+
+# Made-up deliveries: two attempts of batch 1, a replayed record of batch 2 and a later batch.
+LINES = "batch_id long, attempt int, kafka_partition int, kafka_offset long, arrival_ts " \
+        "timestamp_ntz, msg_key string, value string"
+
+
+def delivery(batch_id, attempt, offset, minute, amount, province="1"):
+    line = None if amount is None else f"o{offset}\t{amount}\t2014-08-19\t{province}"
+    return (batch_id, attempt, 0, offset, datetime(2014, 8, 19, 10, minute), "k", line)
+
+
+MADE_UP = [[delivery(1, 1, 0, 0, "5.00"), delivery(1, 1, 1, 0, "10.00")],
+           [delivery(1, 2, 0, 5, "5.00"), delivery(1, 2, 2, 5, "7.00", "2")],
+           [delivery(2, 1, 3, 7, None), delivery(2, 1, 4, 7, "2.00")],
+           [delivery(3, 1, 3, 9, "1.00")]]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 3), (3, 2, 1, 0), (1, 3, 0, 2), (2, 0, 3, 1)])
+def test_results_do_not_depend_on_landing_order(spark, tmp_root, order):
+    handlers = {mode: ingest.TotalsIngest(f"{tmp_root}/{mode}", mode) for mode in ("skip", "restate")}
+    land = landing.RecordLanding(f"{tmp_root}/landing")
+    for epoch, part in enumerate(order):
+        batch = spark.createDataFrame(MADE_UP[part], LINES)
+        for handler in (*handlers.values(), land):
+            handler(batch, epoch)
+
+    def found(df, *columns):
+        return sorted(tuple(str(r[c]) for c in columns) for r in df.collect())
+
+    total = ("province_id", "sum_amt", "order_num")
+    base = handlers["skip"].base
+    assert found(ingest.current_totals(spark, base), *total) == [("1", "18.00", "4"), ("2", "7.00", "1")]
+    assert found(ingest.sink_rows(spark, base), "batch_id", *total) == [
+        ("1", "1", "15.00", "2"), ("1", "2", "7.00", "1"),
+        ("2", "1", "17.00", "3"), ("3", "1", "18.00", "4")]
+    assert found(ingest.sink_current(spark, base), "batch_id", *total) == [
+        ("1", "2", "7.00", "1"), ("3", "1", "18.00", "4")]
+    assert found(ingest.current_totals(spark, handlers["restate"].base), *total) == [
+        ("1", "8.00", "3"), ("2", "7.00", "1")]
+    assert found(landing.landed_records(spark, land.base),
+                 "kafka_offset", "batch_id", "arrival_ts", "value") == [
+        ("0", "1", "2014-08-19 10:00:00", "o0\t5.00\t2014-08-19\t1"),
+        ("1", "1", "2014-08-19 10:00:00", "o1\t10.00\t2014-08-19\t1"),
+        ("2", "1", "2014-08-19 10:05:00", "o2\t7.00\t2014-08-19\t2"),
+        ("3", "2", "2014-08-19 10:07:00", "o3\t1.00\t2014-08-19\t1"),
+        ("4", "2", "2014-08-19 10:07:00", "o4\t2.00\t2014-08-19\t1")]
+    assert found(landing.latest_by_province(spark, land.base), "province_id", "order_id") == [
+        ("1", "o4"), ("2", "o2")]
