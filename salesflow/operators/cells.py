@@ -10,7 +10,7 @@ changes to a new store DataFrame, so a whole change log is one job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.schemas import CELL_COLUMNS, CELL_KEY
@@ -64,105 +64,97 @@ def version_pressure(store: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
 SCAN_OUTPUT = ["scan_id"] + CELL_COLUMNS
 
 
-def _families_frame(store: DataFrame) -> DataFrame:
-    spark = store.sparkSession
-    rows = [(t, f) for t, fams in TABLE_FAMILIES.items() for f in fams]
-    return spark.createDataFrame(rows, "tbl string, family string")
-
-
-def get_rows(current: DataFrame, scans: DataFrame) -> DataFrame:
-    """``get`` scans: all current cells of the row equal to ``start_key``."""
-    gets = (scans.where(F.col("kind") == "get")
-            .select("scan_id", "tbl", F.col("start_key").alias("row_key")))
-    return gets.join(current, ["tbl", "row_key"]).select(*SCAN_OUTPUT)
-
-
-def _bin(col: Column, bin_len) -> Column:
-    length = bin_len if isinstance(bin_len, Column) else F.lit(bin_len)
-    return F.substring(col, F.lit(1), length)
-
-
-# Candidate bin lengths (row-key prefix characters) and the most bins per table.
-BIN_LENGTHS = (2, 4, 6, 8, 10, 12, 16, 24, 32)
-MAX_BINS = 20000
+# Row keys a range covers, with c characters common to both bounds (-1 without an
+# upper bound): keys that rise above the lower bound after i characters, keys from the
+# lower bound on, keys that part from both bounds at once, and keys that fall below the
+# upper bound after i characters.
+RANGE_SPANS = """concat(
+  transform(filter(sequence(0, length(lo)), i -> i > c and i < length(lo)), i -> struct(
+    left(lo, i) as prefix, substring(lo, i + 1, 1) as above, string(null) as below)),
+  filter(array(struct(lo as prefix, string(null) as above, string(null) as below)),
+         x -> c < length(lo)),
+  filter(array(struct(left(lo, c) as prefix, substring(lo, c + 1, 1) as above,
+                      substring(hi, c + 1, 1) as below)),
+         x -> c between 0 and length(lo) - 1),
+  transform(filter(sequence(0, coalesce(length(hi), 0)),
+                   i -> i < length(hi) and i >= if(c < length(lo), c + 1, c)), i -> struct(
+    left(hi, i) as prefix, string(null) as above, substring(hi, i + 1, 1) as below)))"""
+
+
+def _range_spans(ranges: DataFrame) -> DataFrame:
+    """Ranges as prefixes, some with bounds for the character that follows.
+
+    The next character must be greater than ``above`` and less than ``below``; null
+    means no bound, and a key that ends has the empty text there.
+    """
+    return (ranges.selectExpr("*", "request.start_key AS lo", "nullif(request.stop_key, '') AS hi")
+            .where("hi IS NULL OR lo < hi")
+            .selectExpr("*", "if(hi IS NULL, -1, size(filter(sequence(0, length(lo)), "
+                        "i -> i > 0 AND startswith(hi, left(lo, i))))) AS c")
+            .selectExpr("request", "tbl", f"inline({RANGE_SPANS})"))
 
 
-def bin_lengths(current: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
-    """Per table the longest candidate prefix length with at most ``max_bins`` bins.
+def _prefixes_of_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` once per beginning of ``row_key`` that is as long as a ``wanted`` prefix.
 
-    One pass of distinct-count sketches over the cells; the result has one row
-    per table.  Keys that share a long common prefix get long bins, so a scan
-    still touches few cells per bin, and the number of bins stays bounded.
+    The lengths are few: no more than the longest requested key has characters.
     """
-    counts = current.groupBy("tbl").agg(*[
-        F.approx_count_distinct(F.substring("row_key", 1, n)).alias(f"n{n}")
-        for n in BIN_LENGTHS])
-    choice = F.lit(BIN_LENGTHS[0])
-    for n in BIN_LENGTHS[1:]:
-        choice = F.when(F.col(f"n{n}") <= max_bins, F.lit(n)).otherwise(choice)
-    return counts.select("tbl", choice.alias("bin_len"))
-
-
-def _key_bins(cells: DataFrame) -> DataFrame:
-    """Per table the sorted array of its distinct bins (bounded by ``bin_lengths``)."""
-    return (cells.select("tbl", "bin").distinct()
-            .groupBy("tbl").agg(F.sort_array(F.collect_list("bin")).alias("bins")))
-
-
-def key_range_scans(current: DataFrame, scans: DataFrame,
-                    bin_len: int | None = None) -> DataFrame:
-    """``prefix``, ``columns`` and ``range`` scans as one binned equi-join.
-
-    Cells are keyed by ``(tbl, first bin_len chars of row_key)``, with
-    ``bin_len`` chosen per table by ``bin_lengths`` unless given.  A long
-    prefix maps to its own bin; a short prefix or a range maps to the existing
-    bins it can touch (prefixes are monotone in the key, so a range
-    ``[lo, hi)`` only touches bins between the prefixes of ``lo`` and ``hi``).
-    The join then runs on ``(tbl, bin)`` with the exact condition as a residual
-    filter, so no request is compared with cells outside its bins; AQE splits
-    a crowded bin.
+    lengths = wanted.groupBy("tbl").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    return (rows.join(lengths, "tbl")
+            .select(*rows.columns, F.explode("lengths").alias("n")).where("n <= length(row_key)")
+            .withColumn("prefix", F.expr("left(row_key, n)")))
+
+
+def _wanted_prefixes(store: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
+    """Requests as row-key prefixes; ``whole`` ones match only a key of that length."""
+    requests = (scans.where(F.col("kind").isin(kinds) & F.col("start_key").isNotNull())
+                .groupBy(*scans.columns).agg(F.count("*").cast("int").alias("copies"))
+                .select(F.struct("*").alias("request"), "tbl"))
+    plain = requests.where("request.kind != 'range'").selectExpr(
+        "request", "tbl", "request.start_key AS prefix", "request.kind = 'get' AS whole")
+    if "range" not in kinds:
+        return plain
+    spans = _range_spans(requests.where("request.kind = 'range'"))
+    bounded = spans.where("above IS NOT NULL OR below IS NOT NULL")
+    # The characters that do follow a bound's prefix in the store, at most an alphabet each.
+    following = (_prefixes_of_keys(store.select("tbl", "row_key"), bounded)
+                 .join(bounded.select("tbl", "prefix").distinct(), ["tbl", "prefix"], "left_semi")
+                 .selectExpr("tbl", "prefix", "substring(row_key, n + 1, 1) AS next").distinct())
+    longer = (bounded.join(following, ["tbl", "prefix"])
+              .where("(above IS NULL OR next > above) AND (below IS NULL OR next < below)")
+              .selectExpr("request", "tbl", "prefix || next AS prefix", "next = '' AS whole"))
+    return plain.union(spans.where("above IS NULL AND below IS NULL").selectExpr(
+        "request", "tbl", "prefix", "false AS whole")).union(longer)
+
+
+def scan(store: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
+    """Current cells that each request of the given ``kinds`` asks for.
+
+    ``get`` reads the row ``start_key``; ``prefix`` and ``columns`` read rows that begin
+    with it, ``columns`` only the named ones if any are; ``range`` reads rows from
+    ``start_key`` up to ``stop_key``, not included (empty: no bound). A null
+    ``start_key`` finds nothing. Every request becomes a few exact prefixes, so the
+    store is filtered by one equi-join before the newest versions are taken.
     """
-    lengths = (bin_lengths(current) if bin_len is None else
-               current.select("tbl").distinct().withColumn("bin_len", F.lit(bin_len)))
-    sized = current.join(F.broadcast(lengths), "tbl")
-    cells = sized.withColumn("bin", _bin(F.col("row_key"), F.col("bin_len")))
-
-    kinds = scans.where(F.col("kind").isin("prefix", "columns", "range"))
-    is_range = F.col("kind") == "range"
-    lo = F.when(is_range, F.when(F.col("start_key") != "", F.col("start_key")))
-    hi = F.when(is_range, F.when(F.col("stop_key") != "", F.col("stop_key")))
-    prefix = F.when(~is_range, F.col("start_key"))
-    req = (kinds.select("scan_id", "tbl", "kind", prefix.alias("prefix"), lo.alias("lo"),
-                        hi.alias("hi"), F.col("family").alias("want_family"),
-                        F.col("qualifiers").alias("want_qualifiers"))
-           .join(F.broadcast(lengths), "tbl"))
-
-    direct = F.length("prefix") >= F.col("bin_len")
-    long_prefix = req.where(direct).withColumn("bin", _bin(F.col("prefix"), F.col("bin_len")))
-    spread = req.where(~direct | F.col("prefix").isNull()).join(_key_bins(cells), "tbl")
-    touches = F.filter(
-        "bins",
-        lambda x: F.when(F.col("prefix").isNotNull(), x.startswith(F.col("prefix")))
-        .otherwise((F.col("lo").isNull() | (x >= _bin(F.col("lo"), F.col("bin_len"))))
-                   & (F.col("hi").isNull() | (x <= _bin(F.col("hi"), F.col("bin_len"))))))
-    short = spread.select(*req.columns, F.explode(touches).alias("bin"))
-    req_bins = long_prefix.unionByName(short).drop("bin_len")
-
-    in_range = (F.when(F.col("prefix").isNotNull(), F.col("row_key").startswith(F.col("prefix")))
-                .otherwise((F.col("lo").isNull() | (F.col("row_key") >= F.col("lo")))
-                           & (F.col("hi").isNull() | (F.col("row_key") < F.col("hi")))))
-    limited = (F.col("kind") == "columns") & (F.coalesce(F.size("want_qualifiers"), F.lit(0)) > 0)
-    wanted = (~limited | ((F.col("family") == F.col("want_family"))
-                          & F.array_contains("want_qualifiers", F.col("qualifier"))))
-    return (req_bins.join(cells.drop("bin_len"), ["tbl", "bin"]).where(in_range & wanted)
+    wanted = _wanted_prefixes(store, scans, kinds)
+    named = F.expr("request.kind != 'columns' OR coalesce(size(request.qualifiers), 0) <= 0 OR "
+                   "(family = request.family AND array_contains(request.qualifiers, qualifier))")
+    found = (_prefixes_of_keys(store, wanted).join(wanted, ["tbl", "prefix"])
+             .where("NOT whole OR n = length(row_key)").where(named))
+    newest = F.max(F.struct("version", "value"))
+    return (found.groupBy("request", *CELL_KEY).agg(newest.alias("newest"))
+            .select("request.scan_id", *CELL_KEY, "newest.version", "newest.value",
+                    F.explode(F.expr("array_repeat(0, request.copies)")).alias("copy"))
             .select(*SCAN_OUTPUT))
 
 
-def bulk_scan(current: DataFrame, scans: DataFrame, bin_len: int | None = None) -> DataFrame:
-    return get_rows(current, scans).unionByName(key_range_scans(current, scans, bin_len))
+# ---------------------------------------------------------------- writes
 
+def _families_frame(store: DataFrame) -> DataFrame:
+    spark = store.sparkSession
+    rows = [(t, f) for t, fams in TABLE_FAMILIES.items() for f in fams]
+    return spark.createDataFrame(rows, "tbl string, family string")
 
-# ---------------------------------------------------------------- writes
 
 def _valid_family(edits: DataFrame, store: DataFrame) -> DataFrame:
     """Edits whose family exists in their table; others are rejected."""

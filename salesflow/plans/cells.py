@@ -37,28 +37,24 @@ def cells_version_pressure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cells_get_row(spark: SparkSession, root: str) -> DataFrame:
-    return cells.get_rows(cells_current_snapshot(spark, root), scans(spark, root))
-
-
-def _range_kind(spark: SparkSession, root: str, kind: str) -> DataFrame:
-    reqs = scans(spark, root).where(f"kind = '{kind}'")
-    return cells.key_range_scans(cells_current_snapshot(spark, root), reqs)
+    return cells.scan(store(spark, root), scans(spark, root), ["get"])
 
 
 def cells_prefix_scan(spark: SparkSession, root: str) -> DataFrame:
-    return _range_kind(spark, root, "prefix")
+    return cells.scan(store(spark, root), scans(spark, root), ["prefix"])
 
 
 def cells_prefix_columns(spark: SparkSession, root: str) -> DataFrame:
-    return _range_kind(spark, root, "columns")
+    return cells.scan(store(spark, root), scans(spark, root), ["columns"])
 
 
 def cells_range_scan(spark: SparkSession, root: str) -> DataFrame:
-    return _range_kind(spark, root, "range")
+    return cells.scan(store(spark, root), scans(spark, root), ["range"])
 
 
 def cells_bulk_scan(spark: SparkSession, root: str) -> DataFrame:
-    return cells.bulk_scan(cells_current_snapshot(spark, root), scans(spark, root))
+    return cells.scan(store(spark, root), scans(spark, root),
+                      ["get", "prefix", "columns", "range"])
 
 
 def cells_upsert(spark: SparkSession, root: str) -> DataFrame:

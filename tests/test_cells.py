@@ -17,7 +17,7 @@ SCAN_COLS = "scan_id bigint, tbl string, kind string, start_key string, stop_key
 def scan(spark, kind, start, stop=None, family=None, quals=None):
     reqs = spark.createDataFrame([(1, "person_info", kind, start, stop, family, quals)], SCAN_COLS)
     current = cells.current_cells(cells_frame(spark, STORE))
-    return cells.bulk_scan(current, reqs, bin_len=4).collect()
+    return cells.scan(current, reqs, ["get", "prefix", "columns", "range"]).collect()
 
 
 def test_get_row(spark):
@@ -118,3 +118,19 @@ def test_apply_edits_matches_sequential_replay(spark, seed):
                           [f"e{eid}{q}" for q in qs], rnd.randint(1, 45)))
     got = cells.apply_edits(cells_frame(spark, store), edits_frame(spark, edits), 3)
     assert sorted(tuple(r) for r in got.collect()) == simulate(store, edits, 3)
+
+
+def test_ranges_equal_plain_comparison(spark):
+    """Every pair of bounds over short made-up keys, some of them prefixes of others."""
+    keys = ["a", "ab", "aba", "abb", "b", "ba", "bé", "c", ""]
+    store = spark.createDataFrame([("state", k, "cf", "q", v, k) for k in keys for v in (1, 2)],
+                                  "tbl string, row_key string, family string, qualifier string, "
+                                  "version long, value string")
+    bounds = [(lo, hi) for lo in [*keys, "aa", "bz"] for hi in [*keys, "aa", "abc", None]]
+    reqs = spark.createDataFrame(
+        [(i, "state", "range", lo, hi, None, None) for i, (lo, hi) in enumerate(bounds)],
+        "scan_id long, tbl string, kind string, start_key string, stop_key string, "
+        "family string, qualifiers array<string>")
+    found = sorted((r.scan_id, r.row_key, r.version) for r in cells.scan(store, reqs, ["range"]).collect())
+    assert found == sorted((i, k, 2) for i, (lo, hi) in enumerate(bounds) for k in keys
+                           if k >= lo and (not hi or k < hi))
