@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from salesflow.llm.common import slices, spaced_words, utf8, written
 
 SLOTS, ROWS = 128, 4  # a pair at similarity 0.8 shares no band once in 20 million
+LINKS_A_TASK = 200_000  # what one task's union-find holds, about 40 MB
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
@@ -159,7 +160,9 @@ def components(links: DataFrame) -> DataFrame:
     its larger neighbours, then to its smaller ones, until only stars are left. Nodes
     without links are left out.
     """
-    links = written(links.mapInArrow(_local_roots, "a long, b long").distinct(), "components")
+    tasks = links.count() // LINKS_A_TASK + 1
+    links = written(links.coalesce(tasks).mapInArrow(_local_roots, "a long, b long").distinct(),
+                    "components")
     while not _settled(links):
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -171,6 +174,15 @@ def components(links: DataFrame) -> DataFrame:
     return links.toDF("node", "component")
 
 
+def first_pairs(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b), a > b, of each ``node`` with the least node of each of its ``bands``."""
+    members = nodes.select("node", F.explode("bands").alias("band"))
+    heads = members.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last"))
+    return (members.join(heads.where("head < last").select("band", "head"), "band")
+            .where("node > head").select(F.col("node").alias("a"), F.col("head").alias("b"))
+            .distinct())
+
+
 def with_heads(members: DataFrame, order: Column) -> DataFrame:
     """Pairs (a, b), a > b, of each ``node`` with the head of each ``band`` it is in,
     where the two belong to different components.
@@ -221,16 +233,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
              F.any_value("bands").alias("bands")), "near-duplicates-nodes")
-    single = nodes.withColumn("component", F.col("node"))
-    checked = written(with_heads(single.select(
-        "node", "component", F.explode("bands").alias("band")), F.lit(0)), "near-duplicates-pairs")
-    # Every node that shares a band is in a first pair, so later turns need no other sets.
+    checked = written(first_pairs(nodes), "near-duplicates-pairs")
+    # Every node that shares a band is in a first pair, so later turns need no other nodes.
     sets = written(_sets_of(docs, checked.select("a").union(checked.select("b")).distinct()
                             .toDF("doc_id"), width), "near-duplicates-sets")
     links = written(confirmed(checked, sets, percent), "near-duplicates-links")
     groups = components(links)
+    sharing = written(nodes.join(sets.select("node"), "node", "left_semi").select("node", "bands"),
+                      "near-duplicates-sharing")
     for turn in range(SLOTS // ROWS // 4 - 1):
-        placed = nodes.join(groups, "node", "left").select(
+        placed = sharing.join(groups, "node", "left").select(
             "node", "bands", F.coalesce("component", "node").alias("component"))
         pairs = written(with_heads(_longer_keys(placed, turn), F.col("band"))
                         .join(checked, ["a", "b"], "left_anti"), "near-duplicates-pairs")
