@@ -15,13 +15,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import slices, spaced_words, utf8, written
 
 SLOTS, ROWS = 128, 4  # a pair at similarity 0.8 shares no band once in 20 million
 LINKS_A_TASK = 200_000  # what one task's union-find holds, about 40 MB
+USUAL = 100_000  # most shingles that are ordered by how many documents hold them
+HEADS = 16  # members each bucket is first compared with; every turn takes as many times more
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
@@ -183,34 +185,85 @@ def first_pairs(nodes: DataFrame) -> DataFrame:
             .distinct())
 
 
-def with_heads(members: DataFrame, order: Column) -> DataFrame:
-    """Pairs (a, b), a > b, of each ``node`` with the head of each ``band`` it is in,
-    where the two belong to different components.
+def loose(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``node`` ids that share a band with a node of another group."""
+    members = nodes.join(groups, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.explode("bands").alias("band"))
+    several = members.groupBy("band").agg(
+        F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    return members.join(several, "band").select("node").distinct()
+
 
-    The head is the node whose id, with the bits of ``order`` flipped, is least.
+def usual_shingles(sets: DataFrame) -> np.ndarray:
+    """Shingles that many of the ``sets`` hold, the most frequent last.
+
+    They only order the shingles, so an eighth of the sets is enough to count them.
+    Each stands for its share of all shingles counted, so there are at most ``USUAL``.
     """
-    flipped = F.col("node").bitwiseXOR(order)
-    heads = (members.groupBy("band").agg(
-        F.min(flipped).alias("head"), F.min_by("component", flipped).alias("of_head"),
-        F.min("component").alias("lo"), F.max("component").alias("hi"))
-        .where("lo < hi")
-        .select("band", F.col("head").bitwiseXOR(order).alias("head"), "of_head"))
-    return (members.join(heads, "band").where("component != of_head")
-            .select(F.greatest("node", "head").alias("a"), F.least("node", "head").alias("b"))
-            .distinct())
+    some = sets.where(F.xxhash64("node") % 8 == 0)
+    total = some.agg(F.sum(F.size("shingles"))).first()[0] or 0
+    counts = (some.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+              .where(F.col("count") >= max(2, total / USUAL)).toPandas())
+    return counts.sort_values(["count", "shingle"])["shingle"].to_numpy(np.int64)
 
 
-def _longer_keys(placed: DataFrame, turn: int) -> DataFrame:
-    """Keys of two bands each, for nodes that share a band with another component."""
-    bands = placed.select("node", "component", F.explode("bands").alias("band"))
-    several = bands.groupBy("band").agg(
+def openings(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, enough that similar sets share one of them.
+
+    Returns ``shingle, node, size`` of the set and ``rest``, how many of its shingles
+    come no earlier than this one in the order from rare to frequent.
+    """
+    usual = pd.Index(usual_shingles(sets))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, own in zip(*batch.columns, strict=True):
+                own = own.values.to_numpy()
+                n = len(own) * (100 - percent) // 100 + 1
+                first = own[np.argsort(usual.get_indexer(own), kind="stable")][:n]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first), pa.array(np.full(len(first), node.as_py())),
+                     pa.array(np.full(len(first), len(own))),
+                     pa.array(len(own) - np.arange(len(first)))],
+                    ["shingle", "node", "size", "rest"])
+
+    return sets.select("node", "shingles").mapInArrow(
+        apply, "shingle long, node long, size long, rest long")
+
+
+def in_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets of equal ``shingle``, each with a random ``place`` in its bucket,
+    from 0 to below the bucket's size."""
+    sizes = members.groupBy("shingle").count().where("count > 1")
+    share = F.pmod(F.xxhash64("shingle", "node"), F.lit(1 << 30)) / (1 << 30)
+    return members.join(sizes, "shingle").select(
+        *members.columns, F.floor(share * F.col("count")).alias("place"))
+
+
+def across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members`` whose bucket holds several groups, with their ``component``."""
+    placed = members.join(groups, "node", "left").select(
+        *members.columns, F.coalesce("component", "node").alias("component"))
+    several = placed.groupBy("shingle").agg(
         F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    loose = placed.join(bands.join(several, "band").select("node").distinct(), "node")
-    n = SLOTS // ROWS
-    keys = [F.xxhash64(F.lit(i * n + step), F.get("bands", F.lit(i)),
-                       F.get("bands", F.lit((i + step) % n)))
-            for step in (2 * turn + 1, 2 * turn + 2) for i in range(n)]
-    return loose.select("node", "component", F.explode(F.array(*keys)).alias("band"))
+    return placed.join(several.select("shingle"), "shingle")
+
+
+def with_heads(members: DataFrame, below: int, percent: int) -> DataFrame:
+    """Pairs (a, b), a > b, of members of one bucket and different groups that can be
+    similar, where one of the two has a ``place`` under ``below``.
+
+    Similar sets share no shingle before the first one they share, so in that bucket
+    the shorter ``rest`` bounds what they have in common.
+    """
+    heads = members.where(F.col("place") < below).select(
+        "shingle", *(F.col(c).alias(f"head_{c}") for c in ("node", "size", "rest", "component")))
+    fits = ((100 + percent) * F.least("rest", "head_rest")
+            >= percent * (F.col("size") + F.col("head_size")))
+    return (members.join(heads, (members.shingle == heads.shingle)
+                         & (F.col("component") != F.col("head_component")) & fits)
+            .select(F.greatest("node", "head_node").alias("a"),
+                    F.least("node", "head_node").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -223,10 +276,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     formed; rows that share a ``doc_id`` count as one document in the links. A row
     without an id takes part, but never names its group. Other columns are ignored.
 
-    Each bucket of equal band keys is compared with its least member. Where a bucket
-    still holds several groups after that, its members are dealt out again by keys
-    twice as long, each bucket with a head of its own, until a turn finds no new link.
-    The pairs compared grow with the documents, whatever the size of a bucket.
+    Each bucket of equal band keys is compared with its least member. Documents whose
+    buckets still hold several groups after that are dealt out again by their rarest
+    shingles, of which similar documents share one. There each bucket is compared with
+    more and more of its members, until it holds one group or every pair of different
+    groups was compared or ruled out by its size and the order of its shingles.
     """
     signed = written(_signed(docs, width), "near-duplicates-signed")
     nodes = written(
@@ -239,18 +293,21 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                             .toDF("doc_id"), width), "near-duplicates-sets")
     links = written(confirmed(checked, sets, percent), "near-duplicates-links")
     groups = components(links)
-    sharing = written(nodes.join(sets.select("node"), "node", "left_semi").select("node", "bands"),
-                      "near-duplicates-sharing")
-    for turn in range(SLOTS // ROWS // 4 - 1):
-        placed = sharing.join(groups, "node", "left").select(
-            "node", "bands", F.coalesce("component", "node").alias("component"))
-        pairs = written(with_heads(_longer_keys(placed, turn), F.col("band"))
-                        .join(checked, ["a", "b"], "left_anti"), "near-duplicates-pairs")
-        more = written(confirmed(pairs, sets, percent), "near-duplicates-links")
-        if more.isEmpty():
+    left = written(sets.join(loose(nodes.join(sets.select("node"), "node", "left_semi"), groups),
+                             "node", "left_semi"), "near-duplicates-left")
+    members, below = in_buckets(openings(left, percent)), HEADS
+    while True:
+        members = written(across_groups(members, groups), "near-duplicates-members")
+        if members.isEmpty():
             break
+        pairs = written(with_heads(members, below, percent)
+                        .join(checked, ["a", "b"], "left_anti"), "near-duplicates-pairs")
+        more = written(confirmed(pairs, left, percent), "near-duplicates-links")
         checked = checked.union(pairs)
-        groups = components(groups.toDF("a", "b").union(more))
+        if not more.isEmpty():
+            groups = components(groups.toDF("a", "b").union(more))
+        members = members.where(F.col("place") >= below).drop("component")
+        below *= HEADS
 
     ids = nodes.join(groups, "node", "left").select(
         "digest_a", "digest_b", F.coalesce("component", "node").alias("component"))

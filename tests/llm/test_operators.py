@@ -103,6 +103,15 @@ def test_near_duplicate_groups_match_all_pairs(docs, empty):
     assert near_duplicates.near_duplicates(empty).isEmpty()
 
 
+def test_few_similar_pages_among_many_of_one_template(spark):
+    template = prose(5, 34)
+    texts = [f"{template} {prose(100 + i, 10 if i < 9000 else 2)}" for i in range(9003)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {
+        i: min(i, 9000) for i in range(9003)}
+
+
 def test_signatures_estimate_similarity():
     pick = np.random.default_rng(5)
     errors = []
