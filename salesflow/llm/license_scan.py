@@ -1,6 +1,8 @@
 """Find licence statements in documents by an exact set-similarity join.
 
-Text blocks (lines) are joined with licence templates, both as sets of words. Words
+Text blocks are joined with licence templates, both as sets of words. A block is a line
+or, since notices are mostly wrapped, a run of words over several lines; runs overlap so
+that one of them holds the whole notice. Words
 are ordered by how many documents hold them, rarest first. A block that holds enough
 of a template must share one of its few rarest words, so only those are looked up
 (prefix filter). Blocks with too few words (length filter), or whose shared word comes
@@ -73,48 +75,72 @@ def with_phrases(texts: DataFrame, phrases: list[tuple[str, str]]) -> DataFrame:
                         F.array_max("places").alias("last_word"), "base")
 
 
+def text_blocks(order: list[str], longest: int) -> Column:
+    """Lines and runs of words of ``text``: the words of ``order`` in each (``block``) and,
+    for a run, all its words as they follow each other (``run``).
+
+    Any ``longest`` words that follow each other are together in one run.
+    """
+    def block(words: Column, run: Column) -> Column:
+        return F.struct(F.array_intersect(_strings(order), words).alias("block"),
+                        run.cast("array<string>").alias("run"))
+
+    lines = F.transform(F.split("text", "\n"),
+                        lambda line: block(F.split(alnum_text(line), " "), F.lit(None)))
+    wrapped = F.filter(F.array(F.split(alnum_text(F.col("text")), " ")),
+                       lambda _: F.contains("text", F.lit("\n")))
+    runs = F.flatten(F.transform(wrapped, lambda words: F.transform(
+        F.sequence(F.lit(1), F.size(words), F.lit(longest)),
+        lambda start: F.slice(words, start, 2 * longest))))
+    return F.concat(lines, F.transform(runs, lambda run: block(run, run)))
+
+
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
                   phrases: list[tuple[str, str]] = PHRASES, percent: int = 90) -> DataFrame:
     """Licence labels of every document.
 
-    A template's label is given when one line holds at least ``percent`` of the
-    template's distinct words, in any order; a phrase's label when its words follow
-    each other anywhere in the text. A-Z count as a-z. Returns ``doc_id, n_words,
+    A template's label is given when at least ``percent`` of its distinct words stand, in
+    any order, in one line or, over line breaks, in a run of words as long as the template
+    (longer by as much as ``percent`` lets it differ); a phrase's label when its words
+    follow each other anywhere in the text. A-Z count as a-z. Returns ``doc_id, n_words,
     n_base, first_word, last_word`` (places where phrases start), ``base`` and
     ``labels`` (sorted arrays) and ``score``, the largest share of a template found,
     1 for a phrase, 0 without labels. Null texts count as empty; every row gives one
     result, equal rows equal ones; other columns are ignored.
     """
-    sets = [(label, list(dict.fromkeys(w.decode() for w in alnum_words(text.encode()))))
-            for label, text in templates]
-    order = word_order(docs, sorted({w for _, words in sets for w in words}))
-    sets = [(label, sorted(words, key=order.index), -(-percent * len(words) // 100))
-            for label, words in sets]
+    spelt = [(label, [w.decode() for w in alnum_words(text.encode())]) for label, text in templates]
+    order = word_order(docs, sorted({w for _, words in spelt for w in words}))
+    sets = [(label, sorted(set(words), key=order.index), 100 * len(words) // percent,
+             -(-percent * len(set(words)) // 100)) for label, words in spelt]
     index = [F.struct(F.lit(word).alias("rare"), F.lit(place).alias("place"),
                       F.lit(label).alias("label"), F.lit(need).alias("need"),
-                      _strings(words).alias("template"))
-             for label, words, need in sets
+                      F.lit(reach).alias("reach"), _strings(words).alias("template"))
+             for label, words, reach, need in sets
              for place, word in enumerate(words[:len(words) - need + 1])]
-    rare = sorted({words[i] for _, words, need in sets for i in range(len(words) - need + 1)})
+    rare = sorted({words[i] for _, words, _, need in sets for i in range(len(words) - need + 1)})
     least = min(need for *_, need in sets)
     index = docs.sparkSession.range(1).select(F.inline(F.array(*index)))
 
     blocks = F.filter(
-        F.transform(F.split("text", "\n"), lambda line: F.array_intersect(
-            _strings(order), F.split(alnum_text(line), " "))),
-        lambda words: (F.size(words) >= least) & F.arrays_overlap(words, _strings(rare)))
+        text_blocks(order, max(reach for *_, reach, _ in sets)),
+        lambda x: (F.size(x.block) >= least) & F.arrays_overlap(x.block, _strings(rare)))
     texts = with_phrases(docs.select(F.col("doc_id").cast("long"), "text")
                          .withColumn("row", F.monotonically_increasing_id()), phrases)
     keys = [c for c in texts.columns if c != "text"]
-    tokens = (texts.select(*keys, F.explode_outer(blocks).alias("block"))
-              .select(*keys, "block", F.explode_outer(F.array_intersect("block", _strings(rare)))
+    tokens = (texts.select(*keys, F.explode_outer(blocks).alias("found"))
+              .select(*keys, "found.block", "found.run")
+              .select(*keys, "block", "run", F.explode_outer(F.array_intersect("block", _strings(rare)))
                       .alias("token")))
     left = F.size("block") - F.array_position("block", F.col("token"))
     pairs = tokens.join(F.broadcast(index), (F.col("token") == F.col("rare"))
                         & (F.size("block") >= F.col("need"))
                         & (1 + F.least(left, F.size("template") - F.col("place") - 1)
                            >= F.col("need")), "left")
-    shared = F.size(F.array_intersect("block", "template"))
+    held = F.size(F.array_intersect("block", "template"))
+    nearby = F.array_max(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("reach") + 1, F.lit(1))),
+        lambda start: F.size(F.array_intersect(F.slice("run", start, F.col("reach")), "template"))))
+    shared = F.when(F.col("run").isNull() | (held < F.col("need")), held).otherwise(nearby)
     hit = shared >= F.col("need")
     return (pairs.groupBy(*keys)
             .agg(F.collect_set(F.when(hit, F.col("label"))).alias("found"),

@@ -9,6 +9,7 @@ import gzip
 import io
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -76,6 +77,17 @@ def test_licence_phrases_and_templates(docs, empty):
     assert license_scan.scan_licenses(empty).isEmpty()
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    notices = [(label, "\n * ".join(textwrap.wrap(f"{prose(1, 9)} {text}. {prose(2, 90)}", width)))
+               for label, text in license_scan.TEMPLATES for width in (25, 70)]
+    notices.append((None, f"Released\n{prose(3, 9)}\nunder the MIT License"))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)],
+                                 "doc_id long, text string")
+    found = {r.doc_id: set(r.labels) - {"gpl"} for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {i: {label} - {"gpl", None} | ({"cc-by"} if "cc-by" in str(label) else set())
+                     for i, (label, _) in enumerate(notices)}
+
+
 def test_quality_counts_and_order_of_rules(docs, empty):
     rules = quality_rules.plan([t and t.encode() for _, t in odd_texts()])
     found = quality_rules.judge(docs, rules)
