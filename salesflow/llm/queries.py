@@ -5,6 +5,7 @@ Each job takes the session and the folder that holds the tables as ``<name>.parq
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,9 +21,10 @@ from salesflow.llm import (
     sharding,
     token_counts,
     toxicity,
+    vector_codes,
     warc,
 )
-from salesflow.llm.common import read_corpus
+from salesflow.llm.common import read_corpus, written
 
 
 def vocabulary(name: str) -> str:
@@ -110,3 +112,14 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with the error of each vector and label."""
+    codes, books = vector_codes.compress(read_corpus(spark, root, "embeddings"))
+    entries = ",".join(str(int(x)) for x in books.ravel())
+    by_label = written(codes.groupBy(F.col("label").alias("of")).agg(
+        F.sum("error").alias("label_error")), "vector-label-errors")
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))

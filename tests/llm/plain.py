@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections import defaultdict
 
@@ -94,3 +95,24 @@ def quality(text: str | None) -> tuple:
     again = {i + k for places in at.values() if len(places) > 1 for i in places for k in range(3)}
     return (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), dup,
             len(again), len(words) < 50 or 100 * len(again) > 50 * len(words))
+
+
+def vector_codes(rows: list[tuple], parts: int, size: int, rounds: int) -> tuple[dict, list]:
+    """vec_id to code and error by plain k-means on whole numbers; the codebooks."""
+    kept = {i: [math.floor(1024 * x) for x in v] for i, v in rows
+            if v is not None and all(x is not None and math.isfinite(x) for x in v)}
+    width = len(next(iter(kept.values()))) // parts
+    cut = {i: [v[p * width:(p + 1) * width] for p in range(parts)] for i, v in kept.items()}
+    books = [[cut[i][p] for i in sorted(cut)[:size]] for p in range(parts)]
+
+    def nearest(part: list[int], book: list[list[int]]) -> tuple[int, int]:
+        return min((sum((a - b) ** 2 for a, b in zip(part, e)), n) for n, e in enumerate(book))
+
+    for _ in range(rounds):
+        own = {i: [nearest(v[p], books[p])[1] for p in range(parts)] for i, v in cut.items()}
+        for p in range(parts):
+            for n in range(len(books[p])):
+                if members := [cut[i][p] for i in cut if own[i][p] == n]:
+                    books[p][n] = [sum(x) // len(members) for x in zip(*members)]
+    found = {i: [nearest(v[p], books[p]) for p in range(parts)] for i, v in cut.items()}
+    return {i: (bytes(n for _, n in f), sum(d for d, _ in f)) for i, f in found.items()}, books
