@@ -116,3 +116,22 @@ def vector_codes(rows: list[tuple], parts: int, size: int, rounds: int) -> tuple
                     books[p][n] = [sum(x) // len(members) for x in zip(*members)]
     found = {i: [nearest(v[p], books[p]) for p in range(parts)] for i, v in cut.items()}
     return {i: (bytes(n for _, n in f), sum(d for d, _ in f)) for i, f in found.items()}, books
+
+
+def trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """conv_id, depth, parent's conv_id, members, children, leaves, saved words, digest of ends."""
+    members, ends = defaultdict(list), defaultdict(list)
+    for conv, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members[tuple(turns[:d])].append(conv)
+        ends[tuple(turns)].append(conv)
+    out = []
+    for node, own in members.items():
+        below = [n for n in members if n[:len(node)] == node]
+        longer = {n[:-1] for n in members if n}
+        out.append((
+            min(own), len(node), min(members[node[:-1]]) if node else None, len(own),
+            sum(len(n) == len(node) + 1 for n in below), sum(n not in longer for n in below),
+            sum((len(members[n]) - 1) * len(WORD.findall(n[-1][1])) for n in below if n),
+            hashlib.sha256(",".join(map(str, sorted(ends[node]))).encode()).hexdigest()))
+    return sorted(out, key=repr)
