@@ -18,6 +18,7 @@ from salesflow.llm import (
     packing,
     phrase_index,
     quality_rules,
+    repeated_passages,
     sharding,
     token_counts,
     toxicity,
@@ -123,3 +124,16 @@ def compressed_vectors(spark: SparkSession, root: str) -> DataFrame:
     return codes.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
         F.lit(hashlib.sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that earlier ones have."""
+    docs = read_corpus(spark, root, "documents").select("doc_id", "text")
+    cut = repeated_passages.remove_repeats(docs).select(
+        "doc_id", "n_removed", F.sha2("text", 256).alias("cut_sha256"))
+    plain = F.btrim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    words = F.when(plain == "", 0).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "))) + 1)
+    whole = docs.select("doc_id", words.cast("long").alias("n_words"), F.sha2(plain, 256).alias("sha256"))
+    return whole.join(cut, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_removed", F.lit(0).cast("long")).alias("n_removed"),
+        F.coalesce("cut_sha256", "sha256").alias("kept_sha256"))

@@ -135,3 +135,17 @@ def trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
             sum((len(members[n]) - 1) * len(WORD.findall(n[-1][1])) for n in below if n),
             hashlib.sha256(",".join(map(str, sorted(ends[node]))).encode()).hexdigest()))
     return sorted(out, key=repr)
+
+
+def without_repeats(docs: list[tuple[int, str | None]], window: int) -> dict[int, tuple[int, str]]:
+    """doc_id to words removed and the rest, for documents with windows of earlier ones."""
+    seen, out = {}, {}
+    cut = {i: WORD.findall(t or "") for i, t in docs}
+    for i, words in sorted(cut.items()):
+        for at in range(len(words) - window + 1):
+            seen.setdefault(tuple(words[at:at + window]), i)
+        hit = {at + k for at in range(len(words) - window + 1) for k in range(window)
+               if seen[tuple(words[at:at + window])] < i}
+        if hit:
+            out[i] = (len(hit), " ".join(w for k, w in enumerate(words) if k not in hit))
+    return out
