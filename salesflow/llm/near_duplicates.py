@@ -24,6 +24,7 @@ SLOTS, ROWS = 128, 4  # a pair at similarity 0.8 shares no band once in 20 milli
 LINKS_A_TASK = 200_000  # what one task's union-find holds, about 40 MB
 USUAL = 100_000  # most shingles that are ordered by how many documents hold them
 HEADS = 16  # members each bucket is first compared with; every turn takes as many times more
+MAP = [f"map_{i}" for i in range(8)]
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
@@ -233,13 +234,40 @@ def openings(sets: DataFrame, percent: int) -> DataFrame:
 
 def in_buckets(members: DataFrame) -> DataFrame:
     """Members of buckets of equal ``shingle``, each with a random ``place`` in its bucket,
-    from 0 to below the bucket's size."""
-    sizes = members.groupBy("shingle").count().where("count > 1")
+    from 0 to below the bucket's size.
+
+    Of buckets with the same members only that of the first shingle in the order stays:
+    there ``rest`` is largest, and the others hold the same pairs.
+    """
+    sizes = members.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.sum("rest").alias("rest"),
+        *(F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"who_{i}") for i in (0, 1)))
+    first = (sizes.where("count > 1").groupBy("count", "who_0", "who_1")
+             .agg(F.max(F.struct("rest", "shingle")).alias("of")).select("of.shingle", "count"))
     share = F.pmod(F.xxhash64("shingle", "node"), F.lit(1 << 30)) / (1 << 30)
-    return members.join(sizes, "shingle").select(
+    return members.join(first, "shingle").select(
         *members.columns, F.floor(share * F.col("count")).alias("place"))
 
 
+def parities(sets: DataFrame) -> DataFrame:
+    """``node`` and a map of 512 bits, of which every shingle of its set flips one.
+
+    Two maps differ in no more bits than their sets in shingles.
+    """
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            maps = [np.packbits(np.bincount(
+                (mixed(s.values.to_numpy().view(np.uint64) ^ _ODD[0]) & np.uint64(511)).astype(int),
+                minlength=512).astype(np.uint8) & 1).view(np.int64) for s in batch.column("shingles")]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), *map(pa.array, np.array(maps).reshape(-1, 8).T)],
+                ["node", *MAP])
+
+    return sets.select("node", "shingles").mapInArrow(
+        apply, ", ".join(["node long", *(f"{c} long" for c in MAP)]))
+
+
 def across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``members`` whose bucket holds several groups, with their ``component``."""
     placed = members.join(groups, "node", "left").select(
@@ -254,12 +282,15 @@ def with_heads(members: DataFrame, below: int, percent: int) -> DataFrame:
     similar, where one of the two has a ``place`` under ``below``.
 
     Similar sets share no shingle before the first one they share, so in that bucket
-    the shorter ``rest`` bounds what they have in common.
+    the shorter ``rest`` bounds what they have in common. The bits in which their maps
+    differ bound from below what they do not have in common.
     """
     heads = members.where(F.col("place") < below).select(
-        "shingle", *(F.col(c).alias(f"head_{c}") for c in ("node", "size", "rest", "component")))
-    fits = ((100 + percent) * F.least("rest", "head_rest")
-            >= percent * (F.col("size") + F.col("head_size")))
+        "shingle", *(F.col(c).alias(f"head_{c}") for c in ("node", "size", "rest", "component", *MAP)))
+    both = F.col("size") + F.col("head_size")
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"head_{c}"))) for c in MAP)
+    fits = (((100 + percent) * F.least("rest", "head_rest") >= percent * both)
+            & ((100 + percent) * apart <= (100 - percent) * both))
     return (members.join(heads, (members.shingle == heads.shingle)
                          & (F.col("component") != F.col("head_component")) & fits)
             .select(F.greatest("node", "head_node").alias("a"),
@@ -293,9 +324,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                             .toDF("doc_id"), width), "near-duplicates-sets")
     links = written(confirmed(checked, sets, percent), "near-duplicates-links")
     groups = components(links)
-    left = written(sets.join(loose(nodes.join(sets.select("node"), "node", "left_semi"), groups),
-                             "node", "left_semi"), "near-duplicates-left")
-    members, below = in_buckets(openings(left, percent)), HEADS
+    left = sets.join(written(loose(nodes.join(sets.select("node"), "node", "left_semi"), groups),
+                             "near-duplicates-left"), "node", "left_semi")
+    members, below = in_buckets(openings(left, percent)).join(parities(left), "node"), HEADS
     while True:
         members = written(across_groups(members, groups), "near-duplicates-members")
         if members.isEmpty():
