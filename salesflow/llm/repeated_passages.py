@@ -28,7 +28,7 @@ from salesflow.llm.common import slices, spaced_words, utf8, written
 from salesflow.llm.near_duplicates import mixed
 
 ANCHOR = 5
-SLICE = 16 << 20  # bytes of text whose windows are compared at once
+SLICE = 8 << 20  # bytes of text whose windows are compared at once
 SHARD = 200_000  # most words in one automaton, about 100 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW = (1 << 32) - 1
@@ -179,7 +179,7 @@ def repeats(docs: DataFrame, window: int) -> DataFrame:
         if blobs:
             yield out()
 
-    return _fingerprints(docs, window, size // (SLICE // 2) + 1).repartition(
+    return _fingerprints(docs, window, size // SLICE + 1).repartition(
         "bucket").sortWithinPartitions("bucket").mapInArrow(settle, FOUND)
 
 
