@@ -51,12 +51,13 @@ def decimal_amount(token: Column) -> Column:
     ``try_cast`` rounds half up to the target scale and yields null on
     overflow, which rejects magnitudes of 10^16 and more.  An exponent further
     below zero than the token is long leaves nothing before the third decimal;
-    such a token is 0.00 without writing out all its digits.
+    such a token is 0.00 without writing out all its digits.  Few tokens have an
+    exponent below zero, so only these are searched for it.
     """
     below = F.regexp_extract(token, r"[eE]-0*([0-9]+)$", 1)
     tiny = (F.length(below) > 9) | (below.try_cast("int") > F.length(token) + 2)
     return F.when(token.rlike(DECIMAL_PATTERN),
-                  F.when(tiny, F.lit(0).cast(AMOUNT)).otherwise(token.try_cast(AMOUNT)))
+                  F.when(token.rlike("[eE]-") & tiny, F.lit(0).cast(AMOUNT)).otherwise(token.try_cast(AMOUNT)))
 
 
 def double_amount(token: Column) -> Column:

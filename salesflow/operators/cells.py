@@ -156,7 +156,7 @@ def _families_frame(store: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "tbl string, family string")
 
 
-def _valid_family(edits: DataFrame, store: DataFrame) -> DataFrame:
+def valid_family(edits: DataFrame, store: DataFrame) -> DataFrame:
     """Edits whose family exists in their table; others are rejected."""
     return edits.join(F.broadcast(_families_frame(store)), ["tbl", "family"], "left_semi")
 
@@ -165,9 +165,10 @@ def put_writes(edits: DataFrame, store: DataFrame, ops=("put", "put_map")) -> Da
     """Versions written by put edits: one per (edit, column) with ``edit_id``.
 
     ``put`` writes its first column; ``put_map`` writes every column of the
-    parallel ``qualifiers``/``vals`` lists.
+    parallel ``qualifiers``/``vals`` lists.  A position without a column name or
+    value writes nothing.
     """
-    puts = _valid_family(edits.where(F.col("op").isin(*ops)), store)
+    puts = valid_family(edits.where(F.col("op").isin(*ops)), store)
     single = (puts.where(F.col("op") == "put")
               .select("edit_id", F.lit(0).alias("i"), "tbl", "row_key", "family",
                       F.get("qualifiers", 0).alias("qualifier"), "version",
@@ -178,7 +179,7 @@ def put_writes(edits: DataFrame, store: DataFrame, ops=("put", "put_map")) -> Da
              .select("edit_id", "i", "tbl", "row_key", "family", "qualifier", "version",
                      F.get("vals", F.col("i")).alias("value")))
     return (single.unionByName(multi)
-            .where(F.col("qualifier").isNotNull() & F.col("version").isNotNull()))
+            .where("qualifier is not null and version is not null and value is not null"))
 
 
 def _latest_per_version(writes: DataFrame) -> DataFrame:
@@ -207,7 +208,8 @@ def upsert_map(store: DataFrame, edits: DataFrame) -> DataFrame:
     return apply_puts(store, put_writes(edits, store, ("put_map",)))
 
 
-def _deletes(edits: DataFrame):
+def deletes(edits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deleted rows (``edit_id, tbl, row_key``) and deleted columns of rows."""
     dels = edits.where(F.col("op") == "delete")
     whole = F.coalesce(F.size("qualifiers"), F.lit(0)) == 0
     rows = dels.where(whole).select("edit_id", "tbl", "row_key")
@@ -219,7 +221,7 @@ def _deletes(edits: DataFrame):
 
 def delete(store: DataFrame, edits: DataFrame) -> DataFrame:
     """Remove all versions of named columns, or of whole rows in every family."""
-    rows, cols = _deletes(edits)
+    rows, cols = deletes(edits)
     kept = store.join(rows.select("tbl", "row_key").distinct(), ["tbl", "row_key"], "left_anti")
     return kept.join(cols.select(*CELL_KEY).distinct(), CELL_KEY, "left_anti")
 
@@ -236,7 +238,7 @@ def apply_edits(store: DataFrame, edits: DataFrame, n: int = MAX_VERSIONS) -> Da
     stored = store.select(F.lit(-1).cast("bigint").alias("edit_id"), F.lit(0).alias("i"),
                           *CELL_COLUMNS)
     versions = stored.unionByName(put_writes(edits, store))
-    rows, cols = _deletes(edits)
+    rows, cols = deletes(edits)
     row_del = rows.groupBy("tbl", "row_key").agg(F.max("edit_id").alias("row_del"))
     col_del = cols.groupBy(*CELL_KEY).agg(F.max("edit_id").alias("col_del"))
     alive = (versions.join(row_del, ["tbl", "row_key"], "left")
@@ -273,19 +275,23 @@ def totals_to_area_order_cells(totals: DataFrame, version: int) -> DataFrame:
 
 
 def decode_state_cells(current: DataFrame) -> DataFrame:
-    """Typed rows from state cells holding ``{"txid": .., "val": ..}`` JSON."""
+    """Typed rows from state cells holding ``{"txid": .., "val": ..}`` JSON.
+
+    Both are null unless the value is an object whose ``txid`` is a whole number and
+    whose ``val`` is a number; quoted numbers are not.
+    """
     state = current.where((F.col("tbl") == "state") & (F.col("family") == "cf")
                           & F.col("qualifier").rlike("^(amt|num)_.+"))
-    # A cell counts only if it is one whole JSON object with an unquoted number.
-    whole = F.col("value").rlike(r"^\s*\{[^{}]*\}\s*$") & ~F.col("value").rlike(r'"val"\s*:\s*"')
+    cell = F.try_parse_json("value")
+    txid, val = (F.schema_of_variant(F.try_variant_get(cell, f"$.{c}", "variant")) for c in ("txid", "val"))
+    typed = (txid == "BIGINT") & val.rlike("^(BIGINT|DOUBLE|DECIMAL)")
     return state.select(
         F.col("row_key").alias("create_date"),
         F.substring("qualifier", 1, 3).alias("metric"),
         F.substring("qualifier", 5, 1 << 30).alias("province_id"),
         "version",
-        F.when(whole, F.get_json_object("value", "$.txid").try_cast("bigint")).alias("txid"),
-        F.when(whole, F.get_json_object("value", "$.val").try_cast("decimal(28,2)"))
-        .alias("val"))
+        F.when(typed, F.try_variant_get(cell, "$.txid", "bigint")).alias("txid"),
+        F.when(typed, F.try_variant_get(cell, "$.val", "decimal(28,2)")).alias("val"))
 
 
 def drop_table(store: DataFrame, tbl: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import cells
+from salesflow.operators import cells, edit_audit
 from salesflow.plans.orders import record_totals
 from salesflow.sources.tables import read_table
 
@@ -73,6 +73,11 @@ def cells_apply_edits(spark: SparkSession, root: str) -> DataFrame:
     return cells.apply_edits(store(spark, root), edits(spark, root))
 
 
+def edit_log_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What each edit wrote, replaced or removed, and which edits had no effect."""
+    return edit_audit.edit_log_audit(store(spark, root), edits(spark, root))
+
+
 def totals_to_cells(spark: SparkSession, root: str, version: int = TOTALS_VERSION) -> DataFrame:
     return cells.totals_to_state_cells(record_totals(spark, root), version)
 

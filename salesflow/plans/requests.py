@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.keys import AMOUNT_TAG, COUNT_TAG
-from salesflow.operators import approx, ranking, requests
-from salesflow.plans.orders import record_totals, replay_totals
+from salesflow.operators import approx, ranking, request_history, requests
+from salesflow.plans.orders import order_msgs, record_totals, replay_totals
 from salesflow.sources.tables import read_table
 
 # Function names of the two lookup services, matched exactly.
@@ -69,6 +69,20 @@ def top_order_counts(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_keys_per_request(answers, "order_num", 5)
 
 
+def answers_as_sent(spark: SparkSession, root: str) -> DataFrame:
+    """The top five each amount request was given when it was sent, beside the final amounts."""
+    asked = lookup_requests(spark, root).where(F.col("func") == AMOUNT_FUNC)
+    return request_history.answers_as_sent(
+        asked, request_history.applied_contributions(order_msgs(spark, root)))
+
+
+def request_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per client, the age of the newest batch that its answers reflected."""
+    return request_history.request_latency(
+        lookup_requests(spark, root), request_history.applied_contributions(order_msgs(spark, root)),
+        {AMOUNT_FUNC: AMOUNT_TAG, COUNT_FUNC: COUNT_TAG})
+
+
 def request_key_misses(spark: SparkSession, root: str) -> DataFrame:
     return requests.key_misses(lookup_requests(spark, root), record_totals(spark, root))
 

@@ -7,10 +7,10 @@ fams(tbl, family) AS (VALUES ('state', 'cf'), ('area_order', 'cf'), ('person_inf
 ok_edits AS (SELECT e.* FROM cell_edits e JOIN fams f ON e.tbl = f.tbl AND e.family = f.family),
 put_w AS (
   SELECT edit_id, tbl, row_key, family, qualifiers[1] AS qualifier, version, vals[1] AS value
-  FROM ok_edits WHERE op = 'put' AND qualifiers[1] IS NOT NULL AND version IS NOT NULL
+  FROM ok_edits WHERE op = 'put' AND qualifiers[1] IS NOT NULL AND version IS NOT NULL AND vals[1] IS NOT NULL
 ),
 map_w AS (
   SELECT edit_id, tbl, row_key, family, qualifiers[i] AS qualifier, version, vals[i] AS value
   FROM ok_edits, range(1, len(qualifiers) + 1) r(i)
-  WHERE op = 'put_map' AND qualifiers[i] IS NOT NULL AND version IS NOT NULL
+  WHERE op = 'put_map' AND qualifiers[i] IS NOT NULL AND version IS NOT NULL AND vals[i] IS NOT NULL
 )
