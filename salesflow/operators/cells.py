@@ -10,7 +10,7 @@ changes to a new store DataFrame, so a whole change log is one job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesflow.schemas import CELL_COLUMNS, CELL_KEY
@@ -274,24 +274,29 @@ def totals_to_area_order_cells(totals: DataFrame, version: int) -> DataFrame:
         F.col("sum_amt").cast("string").alias("value"))
 
 
-def decode_state_cells(current: DataFrame) -> DataFrame:
-    """Typed rows from state cells holding ``{"txid": .., "val": ..}`` JSON.
+def state_numbers(value: str) -> tuple[Column, Column]:
+    """``txid`` and ``val`` of a state cell's text ``{"txid": .., "val": ..}``.
 
-    Both are null unless the value is an object whose ``txid`` is a whole number and
+    Both are null unless the text is an object whose ``txid`` is a whole number and
     whose ``val`` is a number; quoted numbers are not.
     """
-    state = current.where((F.col("tbl") == "state") & (F.col("family") == "cf")
-                          & F.col("qualifier").rlike("^(amt|num)_.+"))
-    cell = F.try_parse_json("value")
+    cell = F.try_parse_json(value)
     txid, val = (F.schema_of_variant(F.try_variant_get(cell, f"$.{c}", "variant")) for c in ("txid", "val"))
     typed = (txid == "BIGINT") & val.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    return (F.when(typed, F.try_variant_get(cell, "$.txid", "bigint")),
+            F.when(typed, F.try_variant_get(cell, "$.val", "decimal(28,2)")))
+
+
+def decode_state_cells(current: DataFrame) -> DataFrame:
+    """Typed rows from state cells, one per day, metric and province."""
+    state = current.where((F.col("tbl") == "state") & (F.col("family") == "cf")
+                          & F.col("qualifier").rlike("^(amt|num)_.+"))
+    txid, val = state_numbers("value")
     return state.select(
         F.col("row_key").alias("create_date"),
         F.substring("qualifier", 1, 3).alias("metric"),
         F.substring("qualifier", 5, 1 << 30).alias("province_id"),
-        "version",
-        F.when(typed, F.try_variant_get(cell, "$.txid", "bigint")).alias("txid"),
-        F.when(typed, F.try_variant_get(cell, "$.val", "decimal(28,2)")).alias("val"))
+        "version", txid.alias("txid"), val.alias("val"))
 
 
 def drop_table(store: DataFrame, tbl: str) -> DataFrame:

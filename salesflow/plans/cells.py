@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import cells, edit_audit
+from salesflow.operators import cells, edit_audit, state_store
 from salesflow.plans.orders import record_totals
 from salesflow.sources.tables import read_table
 
@@ -91,6 +91,11 @@ def legacy_state_decode(spark: SparkSession, root: str) -> DataFrame:
     return cells.decode_state_cells(cells_current_snapshot(spark, root))
 
 
+def state_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Stored totals that are missing, left over or wrong against all landed orders."""
+    return state_store.reconcile(legacy_state_decode(spark, root), record_totals(spark, root))
+
+
 def state_table_reset(spark: SparkSession, root: str) -> DataFrame:
     return cells.drop_table(store(spark, root), "state")
 

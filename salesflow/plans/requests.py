@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.keys import AMOUNT_TAG, COUNT_TAG
-from salesflow.operators import approx, ranking, request_history, requests
-from salesflow.plans.orders import order_msgs, record_totals, replay_totals
+from salesflow.operators import (
+    approx, ranking, ranking_history, replay, request_history, requests, state_store)
+from salesflow.plans.orders import batch_deltas, order_msgs, record_totals, replay_totals
 from salesflow.sources.tables import read_table
 
 # Function names of the two lookup services, matched exactly.
@@ -76,6 +77,12 @@ def answers_as_sent(spark: SparkSession, root: str) -> DataFrame:
         asked, request_history.applied_contributions(order_msgs(spark, root)))
 
 
+def state_store_answers(spark: SparkSession, root: str) -> DataFrame:
+    """All lookup requests answered from the stored state table, without reading an order."""
+    asked = lookup_requests(spark, root).where(F.col("func").isin(AMOUNT_FUNC, COUNT_FUNC))
+    return state_store.stored_answers(asked, read_table(spark, root, "wide_cells"), AMOUNT_FUNC)
+
+
 def request_latency(spark: SparkSession, root: str) -> DataFrame:
     """Per client, the age of the newest batch that its answers reflected."""
     return request_history.request_latency(
@@ -95,6 +102,11 @@ def top_sales_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_provinces_per_day(record_totals(spark, root), "sum_amt")
 
 
+def top5_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each change of a day's five best-selling provinces, and the batch that caused it."""
+    return ranking_history.top_history(replay.skip_replay_deltas(batch_deltas(spark, root)))
+
+
 def top_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_provinces_per_day(record_totals(spark, root), "order_num")
 
