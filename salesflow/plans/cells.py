@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import cells, edit_audit, state_store
 from salesflow.plans.orders import record_totals
+from salesflow.session import new_run_dir
+from salesflow.sources import regions
 from salesflow.sources.tables import read_table
 
 # Version stamped on cells written from freshly computed totals.
@@ -73,6 +75,13 @@ def cells_apply_edits(spark: SparkSession, root: str) -> DataFrame:
     return cells.apply_edits(store(spark, root), edits(spark, root))
 
 
+def store_regions(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
+    """Write the store in key order, in ``n`` regions a table, and list the regions."""
+    path = new_run_dir(spark, "store-regions")
+    regions.write_regions(store(spark, root), path, n)
+    return regions.read_bounds(spark, path)
+
+
 def edit_log_audit(spark: SparkSession, root: str) -> DataFrame:
     """What each edit wrote, replaced or removed, and which edits had no effect."""
     return edit_audit.edit_log_audit(store(spark, root), edits(spark, root))

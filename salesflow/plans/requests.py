@@ -1,4 +1,8 @@
-"""Jobs answering lookup requests against the day/province totals."""
+"""Jobs answering lookup requests against the day/province totals.
+
+The two lookup services read the totals that the ingest stream keeps; the stream first takes
+in what has arrived since.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +13,7 @@ from salesflow.functions.keys import AMOUNT_TAG, COUNT_TAG
 from salesflow.operators import (
     approx, ranking, ranking_history, replay, request_history, requests, state_store)
 from salesflow.plans.orders import batch_deltas, order_msgs, record_totals, replay_totals
+from salesflow.plans.streams import order_totals_stream
 from salesflow.sources.tables import read_table
 
 # Function names of the two lookup services, matched exactly.
@@ -55,14 +60,13 @@ def answer_amount_requests(keys: DataFrame, totals: DataFrame, n: int = 5) -> Da
 
 def order_amount_top5(spark: SparkSession, root: str) -> DataFrame:
     """``getOrderAmt``: per request the five requested keys with most sales."""
-    return answer_amount_requests(keys_of(spark, root, AMOUNT_FUNC),
-                                  replay_totals(spark, root))
+    return answer_amount_requests(keys_of(spark, root, AMOUNT_FUNC), order_totals_stream(spark, root))
 
 
 def order_count_lookup(spark: SparkSession, root: str) -> DataFrame:
     """``getOrderNum``: every requested key with its order count."""
     return requests.attach_metric(keys_of(spark, root, COUNT_FUNC),
-                                  replay_totals(spark, root), COUNT_TAG, "order_num")
+                                  order_totals_stream(spark, root), COUNT_TAG, "order_num")
 
 
 def top_order_counts(spark: SparkSession, root: str) -> DataFrame:

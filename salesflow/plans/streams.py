@@ -4,10 +4,11 @@ Each job starts its stream with an ``availableNow`` trigger under a run folder
 below ``spark.checkpoint.dir``, waits until everything available is processed,
 and returns the job's persisted result as a batch DataFrame.
 
-Jobs that read the same stream share one run folder per application and input
-folder: the first call ingests everything, later calls restart the stream from
-its checkpoint, which picks up only files that arrived since, and read the
-shared outputs (as the readers of one long-running ingest would).
+Jobs that read the same stream share one run folder per input folder: the first
+call ingests everything, later calls, from other applications too, restart the
+stream from its checkpoint, which picks up only files that arrived since, and
+read the shared outputs (as the readers of one long-running ingest would). A
+rewritten input file starts a new run.
 """
 
 from __future__ import annotations
@@ -17,20 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 from salesflow.streaming import answers, edits, ingest, landing, words
-
-
-_RUNS: dict[tuple[str, str, str], str] = {}
-
-
-def _run_dir(spark: SparkSession, kind: str, root: str) -> str:
-    key = (spark.sparkContext.applicationId, kind, root)
-    if key not in _RUNS:
-        _RUNS[key] = new_run_dir(spark, kind)
-    return _RUNS[key]
+from salesflow.streaming.runs import run_folder
 
 
 def _ingest(spark: SparkSession, root: str, mode: str) -> str:
-    base = _run_dir(spark, f"order-totals-{mode}", root)
+    base = run_folder(spark, f"order-totals-{mode}", root, "order_msgs")
     ingest.start_totals_ingest(spark, root, base, mode).awaitTermination()
     return base
 
@@ -56,6 +48,14 @@ def totals_sink_current(spark: SparkSession, root: str) -> DataFrame:
     return ingest.sink_current(spark, _ingest(spark, root, "skip"))
 
 
+def sink_compaction(spark: SparkSession, root: str, recent: int = 10) -> DataFrame:
+    """The totals sink after all but its ``recent`` newest batches were folded together."""
+    base = run_folder(spark, "compacted-totals", root, "order_msgs")
+    ingest.start_totals_ingest(spark, root, base).awaitTermination()
+    ingest.compact(spark, base, recent)
+    return ingest.sink_parts(spark, base)
+
+
 def grand_total_stream(spark: SparkSession, root: str) -> DataFrame:
     return ingest.running_grand_total(spark, _ingest(spark, root, "skip"))
 
@@ -65,7 +65,7 @@ def order_rejects_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _landing(spark: SparkSession, root: str) -> str:
-    base = _run_dir(spark, "landing", root)
+    base = run_folder(spark, "landing", root, "order_msgs")
     landing.start_landing(spark, root, base).awaitTermination()
     return base
 

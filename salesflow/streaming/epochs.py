@@ -1,11 +1,16 @@
-"""Epoch-stamped Parquet folders: ``{base}/{name}/epoch=N``."""
+"""Epoch-stamped Parquet folders: ``{base}/{name}/epoch=N``.
+
+Old epochs can be merged into one folder ``merged=N`` that holds the rows of all epochs up
+to ``N``. Nothing is deleted: readers take the newest merged folder that fits and the
+epochs after it, so a merge takes effect at the moment it is complete.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-EPOCH = "epoch"
+EPOCH, MERGED = "epoch", "merged"
 
 
 def epoch_path(base: str, name: str, epoch: int) -> str:
@@ -28,7 +33,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def complete_epochs(spark: SparkSession, base: str, name: str) -> list[int]:
+def complete_epochs(spark: SparkSession, base: str, name: str, kind: str = EPOCH) -> list[int]:
     """Epochs of ``name`` whose write finished (``_SUCCESS`` present), sorted."""
     fs, root = _fs(spark, f"{base}/{name}")
     if not fs.exists(root):
@@ -38,7 +43,7 @@ def complete_epochs(spark: SparkSession, base: str, name: str) -> list[int]:
     for status in fs.listStatus(root):
         child = status.getPath()
         label = child.getName()
-        if status.isDirectory() and label.startswith(f"{EPOCH}="):
+        if status.isDirectory() and label.startswith(f"{kind}="):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
                 out.append(int(label.split("=", 1)[1]))
     return sorted(out)
@@ -54,17 +59,29 @@ def read_epochs(spark: SparkSession, base: str, name: str, schema: T.StructType,
 
     The result carries an ``epoch`` column; with no epoch it is empty.
     """
-    epochs = complete_epochs(spark, base, name)
-    if before is not None:
-        epochs = [e for e in epochs if e < before]
+    epochs = [e for e in complete_epochs(spark, base, name) if before is None or e < before]
+    full = with_epoch(schema)
+    parts = []
     if only is not None:
         epochs = [e for e in epochs if e in set(only)]
-    full = with_epoch(schema)
-    if not epochs:
+    elif merged := [m for m in complete_epochs(spark, base, name, MERGED)
+                    if before is None or m < before]:
+        epochs = [e for e in epochs if e > merged[-1]]
+        parts.append(spark.read.schema(full).parquet(f"{base}/{name}/{MERGED}={merged[-1]}"))
+    if epochs:
+        paths = [epoch_path(base, name, e) for e in epochs]
+        parts.append(spark.read.schema(full).option("basePath", f"{base}/{name}").parquet(*paths))
+    if not parts:
         return spark.createDataFrame([], full).where("false")  # lets the planner prune it
-    paths = [epoch_path(base, name, e) for e in epochs]
-    return (spark.read.schema(full).option("basePath", f"{base}/{name}")
-            .parquet(*paths))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def merge_epochs(spark: SparkSession, base: str, name: str, schema: T.StructType, upto: int) -> None:
+    """Write all epochs up to ``upto`` as one folder, which readers use from then on."""
+    if upto not in complete_epochs(spark, base, name, MERGED):
+        read_epochs(spark, base, name, schema, before=upto + 1).select(
+            *with_epoch(schema).fieldNames()).write.mode("overwrite").parquet(
+            f"{base}/{name}/{MERGED}={upto}")
 
 
 def latest_epoch(spark: SparkSession, base: str, name: str,

@@ -35,7 +35,7 @@ from salesflow.operators.replay import restated_deltas, skip_replay_deltas
 from salesflow.operators.totals import batch_deltas, merge_totals, sum_amount
 from salesflow.schemas import DELIVERY_KEY, SUM_AMOUNT, TOTALS, TOTALS_KEY
 from salesflow.sources.tables import read_table_stream
-from salesflow.streaming.epochs import latest_epoch, path_exists, read_epochs, write_epoch
+from salesflow.streaming.epochs import latest_epoch, merge_epochs, read_epochs, write_epoch
 
 # What a batch contributes, given the deltas of all its attempts.
 MODES = {"skip": skip_replay_deltas, "restate": restated_deltas, "additive": lambda d: d}
@@ -50,11 +50,17 @@ SEEN = T.StructType([T.StructField("batch_id", T.LongType()),
 DELTAS = T.StructType([T.StructField("batch_id", T.LongType()),
                        T.StructField("attempt", T.IntegerType())] + list(TOTALS.fields))
 SINK = T.StructType([T.StructField("batch_id", T.LongType())] + list(TOTALS.fields))
+BATCHES = T.StructType([T.StructField("batch_id", T.LongType())])
+# A snapshot of the sink stands for all batches below ``below``.
+SNAPSHOT = T.StructType(list(SINK.fields) + [T.StructField("below", T.LongType())])
 
 
 @dataclass
 class TotalsIngest:
-    """``foreachBatch`` handler keeping replay-safe totals under ``base``."""
+    """``foreachBatch`` handler keeping replay-safe totals under ``base``.
+
+    Only the skip rule keeps a sink.
+    """
 
     base: str
     mode: str = "skip"
@@ -121,7 +127,7 @@ class TotalsIngest:
             applied.select(*TOTALS.fieldNames())))
         write_epoch(totals, self.base, "totals", epoch)
 
-        first = applied.agg(F.min("batch_id")).first()[0]
+        first = applied.agg(F.min("batch_id")).first()[0] if self.mode == "skip" else None
         if first is None:
             return
         # The totals after a batch are the newest totals without what later batches added.
@@ -141,6 +147,8 @@ class TotalsIngest:
         (rows.repartition("batch_id").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(f"{self.base}/sink"))
+        # Readers use a batch folder only once it is listed here.
+        write_epoch(added.select("batch_id").distinct(), self.base, "batches", epoch)
 
 
 def start_totals_ingest(spark: SparkSession, root: str, base: str, mode: str = "skip",
@@ -171,11 +179,53 @@ def current_totals(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("order_num") > 0))
 
 
+def sink_parts(spark: SparkSession, base: str) -> DataFrame:
+    """All rows of the sink, with ``in_snapshot`` for those that a snapshot holds.
+
+    Batch folders count once they are complete. Of the batches that a snapshot stands for,
+    only folders written after it are read, and these replace the snapshot's rows.
+    """
+    last = latest_epoch(spark, base, "snapshot")
+    batches = read_epochs(spark, base, "batches", BATCHES)
+    kept = read_epochs(spark, base, "snapshot", SNAPSHOT, only=[] if last is None else [last])
+    if last is not None:
+        below = kept.agg(F.max("below")).first()[0]
+        batches = batches.where((F.col("batch_id") >= below) | (F.col("epoch") > last))
+    live = sorted({row.batch_id for row in batches.select("batch_id").distinct().collect()})
+    names = SINK.fieldNames()
+    old = kept.join(batches, "batch_id", "left_anti").select(*names, F.lit(True).alias("in_snapshot"))
+    if not live:
+        return old
+    return spark.read.schema(SINK).option("basePath", f"{base}/sink").parquet(
+        *(f"{base}/sink/batch_id={b}" for b in live)).select(
+        *names, F.lit(False).alias("in_snapshot")).unionByName(old)
+
+
 def sink_rows(spark: SparkSession, base: str) -> DataFrame:
     """Per topic batch and changed key, the absolute totals after that batch."""
-    if not path_exists(spark, f"{base}/sink"):
-        return spark.createDataFrame([], SINK)
-    return spark.read.schema(SINK).parquet(f"{base}/sink").select(*SINK.fieldNames())
+    return sink_parts(spark, base).drop("in_snapshot")
+
+
+def compact(spark: SparkSession, base: str, recent: int = 10) -> None:
+    """Fold old batches of the sink, and the delivery history, into one snapshot each.
+
+    The ``recent`` highest batches stay as they are. Of all others the snapshot keeps each
+    key's newest row. The history keeps every delivery and contribution in one folder, so a
+    folded batch that is delivered again is still recognised. Call it between micro-batches.
+    """
+    last = latest_epoch(spark, base, "totals")
+    if last is None:
+        return
+    for name, schema in (("seen", SEEN), ("deltas", DELTAS), ("applied", SINK), ("batches", BATCHES)):
+        merge_epochs(spark, base, name, schema, last)
+    rows = sink_rows(spark, base)
+    highest = rows.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(recent + 1).collect()
+    if len(highest) <= recent:
+        return
+    below = highest[recent - 1].batch_id
+    newest = F.max_by(F.struct(*SINK.fieldNames()), "batch_id").alias("row")
+    write_epoch(rows.where(F.col("batch_id") < below).groupBy(*TOTALS_KEY).agg(newest).select(
+        "row.*", F.lit(below).alias("below")), base, "snapshot", last)
 
 
 def sink_current(spark: SparkSession, base: str) -> DataFrame:

@@ -46,3 +46,9 @@ def test_one_row_for_each_way_to_differ(spark):
              for r in state_store.reconcile(stored, totals).collect()}
     assert found == {("D", "num", "1"): "different", ("D", "amt", "2"): "unreadable",
                      ("D", "amt", "7"): "orphan", ("D", "amt", "07"): "missing", ("E", "num", "3"): "unreadable"}
+
+
+def test_lookups_read_the_persisted_totals(spark):
+    for job in (jobs.order_amount_top5, jobs.order_count_lookup, jobs.top_order_counts):
+        files = job(spark, sf_dir("sf0.001")).inputFiles()
+        assert not any("order_msgs" in f for f in files) and any("/totals/" in f for f in files)
