@@ -97,3 +97,15 @@ def parse_fields(value: Column, amount: str = "decimal",
         "province_id": F.get(tokens, 3),
         "reason": reason,
     }
+
+
+def mended_amount(token: Column) -> Column:
+    """An amount token that failed, with the usual slips of its writers undone.
+
+    Full-width digits become ASCII digits, one type letter at the end goes, and a comma
+    before one or two last digits is a decimal point.
+    """
+    digits = F.translate(F.trim(token), "０１２３４５６７８９", "0123456789")
+    number = F.regexp_replace(digits, "[dDfF]$", "")
+    return F.trim(F.when(number.rlike(r"^[+-]?[0-9]+,[0-9]{1,2}$"), F.translate(number, ",", "."))
+                  .otherwise(number))

@@ -137,14 +137,22 @@ def scan(store: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
     store is filtered by one equi-join before the newest versions are taken.
     """
     wanted = _wanted_prefixes(store, scans, kinds)
+    keys = wanted.where("whole").select("request", "tbl", F.col("prefix").alias("row_key"))
+    found = store.join(keys, ["tbl", "row_key"]).select("request", *CELL_COLUMNS)
+    if kinds != ["get"]:
+        prefixes = wanted.where("NOT whole").drop("whole")
+        found = found.union(_prefixes_of_keys(store, prefixes).join(prefixes, ["tbl", "prefix"])
+                            .select("request", *CELL_COLUMNS))
     named = F.expr("request.kind != 'columns' OR coalesce(size(request.qualifiers), 0) <= 0 OR "
                    "(family = request.family AND array_contains(request.qualifiers, qualifier))")
-    found = (_prefixes_of_keys(store, wanted).join(wanted, ["tbl", "prefix"])
-             .where("NOT whole OR n = length(row_key)").where(named))
+    # Two requests may share a scan_id, so a number made from all its columns tells them apart.
+    which = ["scan_id", "copies", "number"]
     newest = F.max(F.struct("version", "value"))
-    return (found.groupBy("request", *CELL_KEY).agg(newest.alias("newest"))
-            .select("request.scan_id", *CELL_KEY, "newest.version", "newest.value",
-                    F.explode(F.expr("array_repeat(0, request.copies)")).alias("copy"))
+    return (found.where(named).select("request.scan_id", "request.copies",
+                                      F.xxhash64("request").alias("number"), *CELL_COLUMNS)
+            .groupBy(*which, *CELL_KEY).agg(newest.alias("newest"))
+            .select("scan_id", *CELL_KEY, "newest.version", "newest.value",
+                    F.explode(F.expr("array_repeat(0, copies)")).alias("copy"))
             .select(*SCAN_OUTPUT))
 
 
@@ -299,16 +307,6 @@ def decode_state_cells(current: DataFrame) -> DataFrame:
         "version", txid.alias("txid"), val.alias("val"))
 
 
-def drop_table(store: DataFrame, tbl: str) -> DataFrame:
-    """The store without any row of table ``tbl`` (dropped and created empty)."""
-    return store.where(F.col("tbl") != tbl)
-
-
-def backfill_table(store: DataFrame, tbl: str, rows: DataFrame) -> DataFrame:
-    """Table ``tbl`` replaced by exactly ``rows``; other tables untouched."""
-    return drop_table(store, tbl).unionByName(rows.select(*CELL_COLUMNS))
-
-
 def merge_cells(store: DataFrame, rows: DataFrame, n: int = MAX_VERSIONS) -> DataFrame:
     """Write ``rows`` into the store as puts, then keep ``n`` versions per cell."""
     writes = rows.select(F.lit(0).cast("bigint").alias("edit_id"), F.lit(0).alias("i"),

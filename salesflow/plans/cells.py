@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.operators import cells, edit_audit, state_store
 from salesflow.plans.orders import record_totals
-from salesflow.session import new_run_dir
+from salesflow.session import new_run_dir, saved
 from salesflow.sources import regions
+from salesflow.sources import store as files
 from salesflow.sources.tables import read_table
 
 # Version stamped on cells written from freshly computed totals.
@@ -72,7 +73,8 @@ def cells_delete(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cells_apply_edits(spark: SparkSession, root: str) -> DataFrame:
-    return cells.apply_edits(store(spark, root), edits(spark, root))
+    """The new store, written beside the old one, after the whole edit log."""
+    return saved(cells.apply_edits(store(spark, root), edits(spark, root)), "store")
 
 
 def store_regions(spark: SparkSession, root: str, n: int = 16) -> DataFrame:
@@ -106,15 +108,21 @@ def state_store_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def state_table_reset(spark: SparkSession, root: str) -> DataFrame:
-    return cells.drop_table(store(spark, root), "state")
+    """The store after its state table was dropped and created again empty."""
+    path = new_run_dir(spark, "store")
+    files.reset_table(spark, path, "state")
+    return files.with_replaced(store(spark, root), path)
 
 
 def state_table_backfill(spark: SparkSession, root: str,
                          version: int = TOTALS_VERSION) -> DataFrame:
-    return cells.backfill_table(store(spark, root), "state",
-                                totals_to_cells(spark, root, version))
+    """The store after its state table was dropped and filled from all landed orders."""
+    path = new_run_dir(spark, "store")
+    files.replace_table(totals_to_cells(spark, root, version), path, "state")
+    return files.with_replaced(store(spark, root), path)
 
 
 def totals_to_state_cells_merge(spark: SparkSession, root: str,
                                 version: int = TOTALS_VERSION) -> DataFrame:
-    return cells.merge_cells(store(spark, root), totals_to_cells(spark, root, version))
+    """The new store, written beside the old one, with fresh totals as newest state cells."""
+    return saved(cells.merge_cells(store(spark, root), totals_to_cells(spark, root, version)), "store")

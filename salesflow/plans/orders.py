@@ -9,6 +9,8 @@ from salesflow.operators import approx, audits, replay, totals
 from salesflow.operators.deliveries import (
     accepted, parsed_deliveries, record_orders, rejected)
 from salesflow.schemas import DELIVERY_KEY
+from salesflow.session import new_run_dir
+from salesflow.sources import history, topic
 from salesflow.sources.tables import read_table
 
 
@@ -62,16 +64,23 @@ def replay_totals(spark: SparkSession, root: str) -> DataFrame:
     return replay.load_skip_replays(batch_deltas(spark, root))
 
 
+def _loaded(spark: SparkSession, root: str, rule: str) -> DataFrame:
+    """Totals after all batches were loaded into a new history table."""
+    path = new_run_dir(spark, f"history-{rule}")
+    history.load(batch_deltas(spark, root), path, rule)
+    return history.totals(spark, path, rule)
+
+
 def load_skip_replays(spark: SparkSession, root: str) -> DataFrame:
-    return replay.load_skip_replays(batch_deltas(spark, root))
+    return _loaded(spark, root, "skip")
 
 
 def load_restate_batch(spark: SparkSession, root: str) -> DataFrame:
-    return replay.load_restate_batch(batch_deltas(spark, root))
+    return _loaded(spark, root, "restate")
 
 
 def load_additive(spark: SparkSession, root: str) -> DataFrame:
-    return replay.load_additive(batch_deltas(spark, root))
+    return _loaded(spark, root, "additive")
 
 
 def replay_fold_transactional(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +148,14 @@ def order_message_export(spark: SparkSession, root: str) -> DataFrame:
     """Accepted orders re-encoded as TAB-joined messages keyed by order id.
 
     The amount is written as plain two-decimal text, so parsing the message
-    gives back the same four fields.
+    gives back the same four fields.  The messages are written to a new folder,
+    from which they are returned.
     """
     orders = record_orders(order_msgs(spark, root))
     value = F.concat_ws("\t", "order_id", F.col("order_amt").cast("string"),
                         "create_date", "province_id")
-    return orders.select(F.col("order_id").alias("msg_key"), value.alias("value"))
+    path = new_run_dir(spark, "order-messages")
+    topic.write_messages(orders.select(F.col("order_id").alias("msg_key"), value.alias("value")), path)
+    return spark.read.schema("msg_key string, value string").parquet(path)
 
 

@@ -19,7 +19,7 @@ def available() -> list[str]:
 
 def reference_sql(name: str) -> str:
     text = (_DIR / f"{name}.sql").read_text()
-    for base in ("orders_base", "requests_base", "cells_base", "applied_base"):
+    for base in ("orders_base", "requests_base", "cells_base", "applied_base", "orders_table_base"):
         marker = "{" + base + "}"
         if marker in text:
             text = text.replace(marker, (_DIR / f"{base}.sql").read_text().strip())

@@ -40,8 +40,8 @@ def as_landed(kafka_rows: DataFrame) -> DataFrame:
 
 
 def write_messages(messages: DataFrame, path: str) -> None:
-    """Write ``msg_key, value`` messages to a Parquet folder (replacing it)."""
-    messages.select("msg_key", "value").write.mode("overwrite").parquet(path)
+    """Add ``msg_key, value`` messages to a Parquet folder."""
+    messages.select("msg_key", "value").write.mode("append").parquet(path)
 
 
 def publish_messages(messages: DataFrame, servers: str, topic: str) -> None:

@@ -17,9 +17,10 @@ def epoch_path(base: str, name: str, epoch: int) -> str:
     return f"{base}/{name}/{EPOCH}={epoch}"
 
 
-def write_epoch(df: DataFrame, base: str, name: str, epoch: int) -> None:
-    """Write (or rewrite, on a re-run) the output of one epoch."""
-    df.write.mode("overwrite").parquet(epoch_path(base, name, epoch))
+def write_epoch(df: DataFrame, base: str, name: str, epoch: int, *layout: str) -> None:
+    """Write (or rewrite, on a re-run) the output of one epoch, in folders by ``layout``."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*layout).parquet(epoch_path(base, name, epoch))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -33,20 +34,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def complete_epochs(spark: SparkSession, base: str, name: str, kind: str = EPOCH) -> list[int]:
-    """Epochs of ``name`` whose write finished (``_SUCCESS`` present), sorted."""
-    fs, root = _fs(spark, f"{base}/{name}")
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``, none if it does not exist."""
+    fs, root = _fs(spark, path)
     if not fs.exists(root):
         return []
-    jvm = spark.sparkContext._jvm
-    out = []
-    for status in fs.listStatus(root):
-        child = status.getPath()
-        label = child.getName()
-        if status.isDirectory() and label.startswith(f"{kind}="):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(child, "_SUCCESS")):
-                out.append(int(label.split("=", 1)[1]))
-    return sorted(out)
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()]
+
+
+def complete_epochs(spark: SparkSession, base: str, name: str, kind: str = EPOCH) -> list[int]:
+    """Epochs of ``name`` whose write finished (``_SUCCESS`` present), sorted."""
+    return sorted(int(label.split("=", 1)[1]) for label in subfolders(spark, f"{base}/{name}")
+                  if label.startswith(f"{kind}=")
+                  and path_exists(spark, f"{base}/{name}/{label}/_SUCCESS"))
+
+
+def next_epoch(spark: SparkSession, base: str, name: str) -> int:
+    """A number above those of all epochs, unfinished ones included."""
+    labels = [x for x in subfolders(spark, f"{base}/{name}") if x.startswith(f"{EPOCH}=")]
+    return max((int(x.split("=", 1)[1]) for x in labels), default=-1) + 1
 
 
 def with_epoch(schema: T.StructType) -> T.StructType:

@@ -40,16 +40,12 @@ def test_decode_state_cells(spark):
                        ("num", "12"): (1, None, None)}
 
 
-def test_reset_backfill_and_merge(spark):
+def test_merged_cells_keep_ten_versions(spark):
     store = cells_frame(spark, [
         ("state", "2016-10-08", "cf", "amt_1", v, str(v)) for v in range(1, 13)] + [
         ("person_info", "rk_001", "base_info", "name", 1, "n")])
-    assert {r.tbl for r in cells.drop_table(store, "state").collect()} == {"person_info"}
     new = cells_frame(spark, [("state", "2016-10-08", "cf", "amt_1", 12, "new"),
                               ("state", "2016-10-09", "cf", "amt_1", 99, "x")])
-    back = cells.backfill_table(store, "state", new)
-    assert sorted((r.row_key, r.version) for r in back.where("tbl = 'state'").collect()) == [
-        ("2016-10-08", 12), ("2016-10-09", 99)]
     merged = cells.merge_cells(store, new, 10)
     state = merged.where("tbl = 'state' AND row_key = '2016-10-08'").collect()
     assert len(state) == 10 and {r.value for r in state if r.version == 12} == {"new"}

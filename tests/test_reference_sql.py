@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from salesflow.plans import cells, orders, requests, streams
+from salesflow.plans import cells, orders, reports, requests, streams
 from salesflow.plans.sql import available, reference_sql
 from tests.conftest import assert_same_rows, duck_rows, rows_of, sf_dir
 
-MODULES = [orders, requests, cells, streams]
+MODULES = [orders, requests, cells, streams, reports]
 
 
 def job(name):
