@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesflow.operators import order_table, profiles
+from salesflow.operators import forecast, order_table, profiles
 from salesflow.plans.orders import record_totals
 from salesflow.sources.tables import read_table
 from salesflow.streaming import order_load
@@ -34,6 +34,11 @@ def day_settling(spark: SparkSession, root: str, percent: float = 1) -> DataFram
     return order_table.settling(order_table_load(spark, root), percent)
 
 
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each province's sales for the coming week, with a test forecast of the past one."""
+    return forecast.sales_forecast(order_table_load(spark, root))
+
+
 def rejects_recovery(spark: SparkSession, root: str) -> DataFrame:
     """Totals of days and provinces after quarantined orders with a mended amount are added."""
     return order_table.recovered(order_load.quarantined_records(spark, _loaded(spark, root)),
