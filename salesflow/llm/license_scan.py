@@ -1,9 +1,8 @@
 """Find licence statements in documents by an exact set-similarity join.
 
-Text blocks are joined with licence templates, both as sets of words. A block is a line
-or, since notices are mostly wrapped, a run of words over several lines; runs overlap so
-that one of them holds the whole notice. Words
-are ordered by how many documents hold them, rarest first. A block that holds enough
+Text blocks are joined with licence templates, both as sets of words. A block is a run of
+words, over line breaks too, since notices are mostly wrapped; runs overlap so that one of
+them holds the whole notice. Words are ordered by how many documents hold them, rarest first. A block that holds enough
 of a template must share one of its few rarest words, so only those are looked up
 (prefix filter). Blocks with too few words (length filter), or whose shared word comes
 too late in either order to reach the threshold (positional filter), are passed over.
@@ -51,7 +50,7 @@ def word_order(docs: DataFrame, words: list[str]) -> list[str]:
 
 
 def with_phrases(texts: DataFrame, phrases: list[tuple[str, str]]) -> DataFrame:
-    """Adds ``n_words`` and where ``phrases`` stand: ``n_base`` places, the smallest and
+    """Adds ``words``, ``n_words`` and where ``phrases`` stand: ``n_base`` places, the smallest and
     largest start word, and the labels found."""
     def starts(phrase: str) -> Column:
         words = phrase.split()
@@ -70,29 +69,21 @@ def with_phrases(texts: DataFrame, phrases: list[tuple[str, str]]) -> DataFrame:
              .withColumn("places", F.concat(*(f"at{i}" for i in range(len(phrases)))))
              .withColumn("base", F.array_compact(F.array(*(
                  F.when(F.size(f"at{i}") > 0, label) for i, (_, label) in enumerate(phrases))))))
-    return found.select(*texts.columns, "n_words", F.size("places").cast("long").alias("n_base"),
+    return found.select(*texts.columns, "words", "n_words", F.size("places").cast("long").alias("n_base"),
                         F.array_min("places").alias("first_word"),
                         F.array_max("places").alias("last_word"), "base")
 
 
 def text_blocks(order: list[str], longest: int) -> Column:
-    """Lines and runs of words of ``text``: the words of ``order`` in each (``block``) and,
-    for a run, all its words as they follow each other (``run``).
+    """Runs of the text's ``words``: all of them as they follow each other (``run``) and
+    those of ``order`` among them (``block``).
 
     Any ``longest`` words that follow each other are together in one run.
     """
-    def block(words: Column, run: Column) -> Column:
-        return F.struct(F.array_intersect(_strings(order), words).alias("block"),
-                        run.cast("array<string>").alias("run"))
-
-    lines = F.transform(F.split("text", "\n"),
-                        lambda line: block(F.split(alnum_text(line), " "), F.lit(None)))
-    wrapped = F.filter(F.array(F.split(alnum_text(F.col("text")), " ")),
-                       lambda _: F.contains("text", F.lit("\n")))
-    runs = F.flatten(F.transform(wrapped, lambda words: F.transform(
-        F.sequence(F.lit(1), F.size(words), F.lit(longest)),
-        lambda start: F.slice(words, start, 2 * longest))))
-    return F.concat(lines, F.transform(runs, lambda run: block(run, run)))
+    runs = F.transform(F.sequence(F.lit(1), F.size("words"), F.lit(longest)),
+                       lambda start: F.slice("words", start, 2 * longest))
+    return F.transform(runs, lambda run: F.struct(
+        F.array_intersect(_strings(order), run).alias("block"), run.alias("run")))
 
 
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
@@ -100,7 +91,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     """Licence labels of every document.
 
     A template's label is given when at least ``percent`` of its distinct words stand, in
-    any order, in one line or, over line breaks, in a run of words as long as the template
+    any order, in a run of words as long as the template
     (longer by as much as ``percent`` lets it differ); a phrase's label when its words
     follow each other anywhere in the text. A-Z count as a-z. Returns ``doc_id, n_words,
     n_base, first_word, last_word`` (places where phrases start), ``base`` and
@@ -126,7 +117,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         lambda x: (F.size(x.block) >= least) & F.arrays_overlap(x.block, _strings(rare)))
     texts = with_phrases(docs.select(F.col("doc_id").cast("long"), "text")
                          .withColumn("row", F.monotonically_increasing_id()), phrases)
-    keys = [c for c in texts.columns if c != "text"]
+    keys = [c for c in texts.columns if c not in ("text", "words")]
     tokens = (texts.select(*keys, F.explode_outer(blocks).alias("found"))
               .select(*keys, "found.block", "found.run")
               .select(*keys, "block", "run", F.explode_outer(F.array_intersect("block", _strings(rare)))
@@ -140,7 +131,7 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
     nearby = F.array_max(F.transform(
         F.sequence(F.lit(1), F.greatest(F.size("run") - F.col("reach") + 1, F.lit(1))),
         lambda start: F.size(F.array_intersect(F.slice("run", start, F.col("reach")), "template"))))
-    shared = F.when(F.col("run").isNull() | (held < F.col("need")), held).otherwise(nearby)
+    shared = F.when(held < F.col("need"), held).otherwise(nearby)
     hit = shared >= F.col("need")
     return (pairs.groupBy(*keys)
             .agg(F.collect_set(F.when(hit, F.col("label"))).alias("found"),

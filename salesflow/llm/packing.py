@@ -20,6 +20,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from salesflow.llm.common import running_starts, slices, written
 
@@ -40,9 +41,18 @@ def encoding(path: str) -> tiktoken.Encoding:
                              special_tokens={END_OF_TEXT: max(ranks.values()) + 1})
 
 
+@cache
+def patient(path: str) -> Tokenizer:
+    """The same tokenizer from the ``.json`` file beside the rank file: slower, but it takes any text."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
 def token_ids(text: str, path: str) -> bytes:
     """Little-endian 32-bit ids of a whole text."""
-    ids = encoding(path).encode_to_numpy(text, allowed_special="all")
+    try:
+        ids = encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # about a million white-space characters in a row
+        ids = np.array(patient(path).encode(text, add_special_tokens=False).ids)
     return ids.astype("<u4", copy=False).tobytes()
 
 

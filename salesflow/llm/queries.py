@@ -39,9 +39,9 @@ def held_out(doc_id="doc_id"):
 
 
 def fitted_toxicity(docs: DataFrame, spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    """The toxicity model, learned from the labelled documents outside the held-out quarter."""
+    """The toxicity model, learned from documents outside the held-out quarter."""
     labels = read_corpus(spark, root, "labels").where(~held_out())
-    return toxicity.fit_on_tables(docs, labels)
+    return toxicity.fit_on_tables(docs.where(~held_out()), labels)
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -81,6 +81,7 @@ def test_licence_notices_wrapped_over_lines(spark):
     notices = [(label, "\n * ".join(textwrap.wrap(f"{prose(1, 9)} {text}. {prose(2, 90)}", width)))
                for label, text in license_scan.TEMPLATES for width in (25, 70)]
     notices.append((None, f"Released\n{prose(3, 9)}\nunder the MIT License"))
+    notices.append((None, f" {prose(3, 200)} ".join("Released under the MIT License".split())))
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(notices)],
                                  "doc_id long, text string")
     found = {r.doc_id: set(r.labels) - {"gpl"} for r in license_scan.scan_licenses(docs).collect()}
@@ -204,6 +205,13 @@ def test_packed_pieces_give_back_every_id(docs, empty):
     assert packing.pack(empty, path).isEmpty()
 
 
+def test_very_long_white_space_is_packed():
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    for text in ("a" + " " * 2_000_000 + "b", "\n" * 2_000_000):
+        ids = np.frombuffer(packing.token_ids(text, vocabulary), "<u4")
+        assert packing.encoding(vocabulary).decode(ids) == text
+
+
 def test_trie_counts_match_separate_search():
     pick = random.Random(3)
     scores = {bytes([b]): -5.0 for b in b"abc "} | {
@@ -249,6 +257,14 @@ def test_damaged_archives_are_refused():
             list(warc.read_records(io.BytesIO(bad)))
 
 
+def test_voters_outvote_wrong_labels():
+    texts = [(prose(i, 40) + (" moron idiot stupid" if i % 4 == 0 else "")).encode() for i in range(400)]
+    labels = [None if i % 3 == 0 else int(i % 4 == 0) for i in range(400)]
+    labels[4], labels[5] = 0, 1  # wrong
+    posterior, *_ = toxicity.weak_labels(texts, labels)
+    assert [p > 0.5 for p in posterior] == [i % 4 == 0 for i in range(400)]
+
+
 def test_toxicity_generalises_to_unlabelled_texts(spark, empty):
     pick = random.Random(1)
     insults = ["moron", "idiot", "grubelach", "grubelung"]  # two of them are in no lexicon
