@@ -288,11 +288,13 @@ def state_numbers(value: str) -> tuple[Column, Column]:
     Both are null unless the text is an object whose ``txid`` is a whole number and
     whose ``val`` is a number; quoted numbers are not.
     """
-    cell = F.try_parse_json(value)
-    txid, val = (F.schema_of_variant(F.try_variant_get(cell, f"$.{c}", "variant")) for c in ("txid", "val"))
-    typed = (txid == "BIGINT") & val.rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    return (F.when(typed, F.try_variant_get(cell, "$.txid", "bigint")),
-            F.when(typed, F.try_variant_get(cell, "$.val", "decimal(28,2)")))
+    # The parser stops after the first value, so in a list whatever follows shows.
+    cell = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    txid, val = (F.schema_of_variant(F.try_variant_get(cell, f"$[0].{c}", "variant")) for c in ("txid", "val"))
+    typed = ((txid == "BIGINT") & val.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+             & F.try_variant_get(cell, "$[1]", "variant").isNull())
+    return (F.when(typed, F.try_variant_get(cell, "$[0].txid", "bigint")),
+            F.when(typed, F.try_variant_get(cell, "$[0].val", "decimal(28,2)")))
 
 
 def decode_state_cells(current: DataFrame) -> DataFrame:
