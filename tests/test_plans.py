@@ -1,4 +1,4 @@
-"""Plan shape: no Python in any job, filters reach the scan, top-N is partial."""
+"""Plan shape: no Python UDF in any job, filters reach the scan, top-N is partial."""
 
 from __future__ import annotations
 
