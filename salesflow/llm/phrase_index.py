@@ -22,7 +22,7 @@ from salesflow.llm.common import alnum_words, slices, utf8, written
 
 SEGMENT_BYTES = 2 << 20  # text in a segment, or one longer document
 SLACK = 64               # empty positions between documents; no match spans them
-MAX_TERMS = 2_000_000    # distinct words of one block of test items, sent to every task
+BLOCK_BYTES = 1 << 20    # text of the test items that go to every task at once
 INDEX = """doc_ids array<long>, firsts array<long>, sizes array<long>,
            terms array<int>, ends array<long>, positions array<int>"""
 
@@ -122,7 +122,8 @@ def find_matches(index: DataFrame, windows: Windows, span: int = 26,
 
     Returns ``doc_id, n_words, n_hit`` (words inside any exact match), ``items``
     (ids of the items with an exact match) and ``near_items`` (ids of items whose
-    phrase has its ``near_terms`` rarest terms within ``span`` words in any order).
+    phrase has its ``near_terms`` rarest terms within ``span`` words in any order) and
+    ``spans``, the runs of hit words from ``start`` to before ``until``.
     """
     counts = term_counts(index)
     by_rarest: dict[int, list[tuple[int, list[tuple[int, int]]]]] = defaultdict(list)
@@ -150,21 +151,67 @@ def find_matches(index: DataFrame, windows: Windows, span: int = 26,
                 places = near_starts(postings, rare, span)
                 for doc in np.unique(np.searchsorted(firsts, places, "right") - 1).tolist():
                     near[doc].update(items[number])
-            hits = np.concatenate([[0], np.cumsum(np.cumsum(change) > 0)])
+            hit = np.cumsum(change) > 0
+            hits = np.concatenate([[0], np.cumsum(hit)])
+            edges = np.flatnonzero(np.diff(hit, prepend=False, append=False)).reshape(-1, 2)
+            owner = np.searchsorted(firsts, edges[:, 0], "right") - 1
+            edges -= firsts[owner, None]
+            spans = pa.StructArray.from_arrays(
+                [pa.array(np.ascontiguousarray(x), pa.int64()) for x in edges.T], ["start", "until"])
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(sizes, pa.int64()),
                  pa.array(hits[firsts + sizes] - hits[firsts], pa.int64()),
                  *(pa.array([sorted(x[d]) if d in x else [] for d in range(len(sizes))],
-                            pa.list_(pa.string())) for x in (exact, near))],
-                ["doc_id", "n_words", "n_hit", "items", "near_items"])
+                            pa.list_(pa.string())) for x in (exact, near)),
+                 pa.ListArray.from_arrays(
+                     pa.array(np.searchsorted(owner, np.arange(len(sizes) + 1)), pa.int32()), spans)],
+                ["doc_id", "n_words", "n_hit", "items", "near_items", "spans"])
 
     return index.mapInArrow(
         search, "doc_id long, n_words long, n_hit long, items array<string>, "
-                "near_items array<string>")
+                "near_items array<string>, spans array<struct<start: long, until: long>>")
+
+
+def search_items(docs: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """``find_matches`` for test items that fit into every task."""
+    table = items.toArrow()
+    windows = windows_of(list(zip(table.column("item_id").to_pylist(),
+                                  utf8(table.column("text")), strict=True)), width)
+    return find_matches(written(build_index(docs, windows.terms), "phrase-index"), windows)
+
+
+def search_blocks(docs: DataFrame, items: DataFrame, width: int, blocks: int) -> DataFrame:
+    """``find_matches`` for any number of test items, dealt to ``blocks`` searches.
+
+    Rows get a number of their own, by which the findings of all blocks are merged: words
+    that several blocks hit count once.
+    """
+    rows = written(docs.select(F.monotonically_increasing_id().alias("row"),
+                               F.col("doc_id").cast("long"), "text"), "phrase-rows")
+    numbered = rows.select(F.col("row").alias("doc_id"), "text")
+    found = None
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
+        matches = written(search_items(numbered, part, width), "phrase-matches")
+        hits = matches.where("n_hit > 0 or size(near_items) > 0").drop("n_words", "n_hit")
+        found = hits if found is None else found.union(hits)
+
+    sizes = matches.select(F.col("doc_id").alias("row"), "n_words")
+    merged = found.groupBy(F.col("doc_id").alias("row")).agg(
+        *(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c)
+          for c in ("items", "near_items", "spans")))
+    covered = F.expr("""aggregate(spans, struct(0L as n, 0L as until), (a, x) -> struct(
+        a.n + greatest(0L, x.until - greatest(a.until, x.start)) as n,
+        greatest(a.until, x.until) as until), a -> a.n)""")
+    none = F.array().cast("array<string>")
+    return (rows.select("row", "doc_id").join(sizes, "row")
+            .join(merged.withColumn("n_hit", covered), "row", "left")
+            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+                    *(F.coalesce(c, none).alias(c) for c in ("items", "near_items"))))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13,
-                  least_percent: int = 5) -> DataFrame:
+                  least_percent: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each document, the test items it contains and how much of it they cover.
 
     ``benchmark`` has ``item_id`` and ``text``. Adds ``contaminated`` to the columns
@@ -172,16 +219,15 @@ def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13,
     ``least_percent`` of the text. Null and blank texts have no words and are clean;
     items without words or id match nothing; equal rows give equal results; other
     columns are ignored. Test items go to every task, so a suite with more than
-    ``MAX_TERMS`` distinct words is refused: call this on blocks of its items.
+    ``block_bytes`` of text is searched for in blocks of about that size, each with one
+    pass over the documents.
     """
     if width > SLACK:
         raise ValueError(f"phrases may have at most {SLACK} words")
-    items = benchmark.where("item_id is not null").select(
-        F.col("item_id").cast("string"), "text").toArrow()
-    windows = windows_of(list(zip(items.column("item_id").to_pylist(),
-                                  utf8(items.column("text")), strict=True)), width)
-    if len(windows.terms) > MAX_TERMS:
-        raise ValueError(f"test items have {len(windows.terms)} distinct words; split them")
-    index = written(build_index(docs, windows.terms), "phrase-index")
-    return find_matches(index, windows).withColumn("contaminated", F.expr(
+    items = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = size // block_bytes + 1
+    found = (search_items(docs, items, width) if blocks == 1 else
+             search_blocks(docs, items, width, blocks))
+    return found.drop("spans").withColumn("contaminated", F.expr(
         f"n_hit > 0 and 100 * n_hit >= {least_percent} * n_words"))

@@ -115,6 +115,22 @@ def sample_texts(docs: DataFrame, most: int = 500) -> list[bytes | None]:
     return utf8(rows.select("text").toArrow().column("text"))
 
 
+def without_broken(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` breaks none of the ``rules``.
+
+    A text is dropped by the first rule that it breaks: later rules don't run, and what
+    only they need is never counted. Null texts count as empty; repeated rows stay or go
+    together; all columns are kept.
+    """
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array(
+                [first_broken(TextStats(t), rules) is None for t in utf8(batch.column("text"))],
+                pa.bool_()))
+
+    return docs.mapInArrow(apply, docs.schema)
+
+
 def judge(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Counts and verdict for every document.
 

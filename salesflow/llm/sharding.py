@@ -62,31 +62,39 @@ def hilbert_index(levels: list[Column], bits: int) -> Column:
     return walk["rank"]
 
 
+def text_cuts(docs: DataFrame, dim: str, levels: int) -> list[str]:
+    """Values that cut the text column ``dim`` into at most ``levels`` ranges of similar row
+    counts.
+
+    Distinct values are lined up in order, with how many rows come before each.
+    """
+    counts = docs.groupBy(F.col(dim).cast("string").alias("value")).agg(F.count("*").alias("n"))
+    lined = written(counts.repartitionByRange("value").sortWithinPartitions("value")
+                    .withColumn("_place", F.monotonically_increasing_id()), "hilbert-values"
+                    ).withColumn("_part", F.shiftright("_place", 33))
+    sizes = lined.groupBy("_part").agg(F.sum("n").alias("size"))
+    rows = sizes.agg(F.sum("size")).first()[0] or 1
+    before = F.expr("_base + sum(n) over (partition by _part order by _place) - n")
+    level = (lined.join(running_starts(sizes, "_part", "size", "_base"), "_part")
+             .select("value", F.floor(before * levels / rows).alias("level")))
+    cuts = level.where("level > 0").groupBy("level").agg(F.min("value").alias("cut"))
+    return [r.cut for r in cuts.orderBy("level").collect()]
+
+
 def _levels(docs: DataFrame, dims: list[str], bits: int) -> list[Column]:
     """Each dimension as a number from 0 to 2**bits - 1, about equally many rows each.
 
-    Texts become numbers in the same order: the six bytes that follow the start
-    shared by all values. Nulls come first.
+    Texts and numbers keep their order. Nulls come first.
     """
-    texts = [d for d in dims if not isinstance(docs.schema[d].dataType, NumericType)]
-    numbers = {d: F.col(d).cast("double") for d in dims if d not in texts}
-    if texts:
-        ends = docs.agg(*(f(F.col(d).cast("string")).alias(f"{n}{i}")
-                          for i, d in enumerate(texts)
-                          for n, f in (("lo", F.min), ("hi", F.max)))).first()
-        for i, d in enumerate(texts):
-            lo, hi = ((ends[f"{n}{i}"] or "").encode() for n in ("lo", "hi"))
-            shared = next((k for k, (a, b) in enumerate(zip(lo, hi, strict=False)) if a != b),
-                          min(len(lo), len(hi)))
-            tail = F.hex(F.encode(F.col(d).cast("string"), "UTF-8"))
-            tail = F.rpad(F.substring(tail, 2 * shared + 1, 12), 12, "0")
-            numbers[d] = F.conv(tail, 16, 10).cast("double")
-    steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = docs.agg(*(F.percentile_approx(numbers[d], steps).alias(f"c{i}")
-                      for i, d in enumerate(dims))).first()
-    return [sum((F.coalesce((numbers[d] >= c).cast("int"), F.lit(0))
-                 for c in sorted(set(cuts[f"c{i}"] or []))), F.lit(0))
-            for i, d in enumerate(dims)]
+    numbers = [d for d in dims if isinstance(docs.schema[d].dataType, NumericType)]
+    values = {d: F.col(d).cast("double" if d in numbers else "string") for d in dims}
+    cuts = {d: text_cuts(docs, d, 1 << bits) for d in dims if d not in numbers}
+    if numbers:
+        steps = [i / (1 << bits) for i in range(1, 1 << bits)]
+        found = docs.agg(*(F.percentile_approx(values[d], steps) for d in numbers)).first()
+        cuts |= {d: sorted(set(c or [])) for d, c in zip(numbers, found, strict=True)}
+    return [sum((F.coalesce((values[d] >= c).cast("int"), F.lit(0)) for c in cuts[d]), F.lit(0))
+            for d in dims]
 
 
 def hilbert_shards(docs: DataFrame, shards: int = 8,

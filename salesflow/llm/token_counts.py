@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from salesflow.llm.common import slices, utf8
 
 MAX_NODES = 600_000  # a worker's trie is begun anew beyond this
+MAX_HELD = 64 << 20  # as it is when the words kept beside it take about so many bytes
 MAX_DEPTH = 64       # longer prefixes are hardly shared; they get no nodes
 _TRIES: dict[str, ScoreTrie] = {}
 
@@ -51,6 +52,7 @@ class ScoreTrie:
         self.children: dict[tuple[int, int], int] = {}
         self.best: list[tuple[float, int]] = [(0.0, 0)]
         self.counts: dict[bytes, int] = {b"": 0}
+        self.held = 0
 
     def _forward(self, word: bytes, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
         """Best (score, -tokens) of ``word[:end]``, from those of shorter prefixes."""
@@ -67,7 +69,7 @@ class ScoreTrie:
         """Tokens in the best segmentation; equal scores take the fewest."""
         if (known := self.counts.get(word)) is not None:
             return known
-        if len(self.best) > MAX_NODES:
+        if len(self.best) > MAX_NODES or self.held > MAX_HELD:
             self.clear()
         node, path = 0, [self.best[0]]
         for end, byte in enumerate(word, 1):
@@ -81,6 +83,7 @@ class ScoreTrie:
                     self.best.append(path[-1])
             node = after
         self.counts[word] = -path[-1][1]
+        self.held += len(word) + 100  # with its entry in the table
         return self.counts[word]
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -25,6 +27,11 @@ from salesflow.session import new_run_dir
 
 PIECE = 1 << 16
 VERSION = b"WARC/1.1"
+READABLE = {b"WARC/1.0", VERSION}
+HTTP = "application/http; msgtype=response"
+# Spark's names of storage systems, and those that pyarrow knows them by.
+STORES = {"s3": "s3", "s3a": "s3", "s3n": "s3", "gs": "gs", "hdfs": "hdfs", "viewfs": "viewfs",
+          "abfs": "abfs", "abfss": "abfss"}
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -37,10 +44,34 @@ def base32_sha1(digest: bytes) -> str:
 
 
 def file_system(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The file system of an address and the path in it; a bare path is local."""
-    if "://" in address:
-        return pyarrow.fs.FileSystem.from_uri(address)
-    return pyarrow.fs.LocalFileSystem(), address.removeprefix("file:")
+    """The file system of an address and the path in it; a bare path is local.
+
+    Addresses of other storage than ``STORES`` has are refused.
+    """
+    scheme = re.match(r"([A-Za-z][A-Za-z0-9+.-]*):/", address)
+    if scheme is None or scheme[1] == "file":
+        return pyarrow.fs.LocalFileSystem(), re.sub("^file:(//)?", "", address)
+    if scheme[1] not in STORES:
+        raise ValueError(f"archives can't be kept on {scheme[1]}: storage")
+    return pyarrow.fs.FileSystem.from_uri(STORES[scheme[1]] + address[len(scheme[1]):])
+
+
+def record_id(page: int | None, sha1: str) -> str:
+    """The same for equal pages, so that revisits can name the record they refer to."""
+    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_OID, f'{page} {sha1}')}>"
+
+
+def http_response(html: bytes) -> bytes:
+    """A page as the answer of a web server."""
+    return (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+            b"Content-Length: %d\r\n\r\n" % len(html)) + html
+
+
+def payload_of(headers: dict[str, str], block: bytes) -> bytes:
+    """What a record is about: its block without the web server's own headers."""
+    if headers.get("content-type", "").startswith("application/http"):
+        return block.partition(b"\r\n\r\n")[2]
+    return block
 
 
 def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
@@ -84,7 +115,7 @@ def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 raise DamagedArchive("a record has no end of headers")
             data += piece
         version, *lines = bytes(data[:end]).split(b"\r\n")
-        if version != VERSION:
+        if version not in READABLE:
             raise DamagedArchive(f"not a record of this version: {version[:20]!r}")
         headers = {k.strip().lower(): v.strip() for k, _, v in
                    (x.decode("utf-8").partition(":") for x in lines)}
@@ -96,8 +127,9 @@ def read_records(archive: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         if len(block) != size + 4 or block[size:] != b"\r\n\r\n":
             raise DamagedArchive("a record's length is not its Content-Length")
         block = bytes(memoryview(block)[:size])
-        if "warc-block-digest" in headers and headers["warc-block-digest"] != \
-                "sha1:" + base32_sha1(hashlib.sha1(block).digest()):
+        kind, _, digest = headers.get("warc-block-digest", "").partition(":")
+        if kind == "sha1" and digest.upper() not in (
+                base32_sha1(hashlib.sha1(block).digest()), hashlib.sha1(block).hexdigest().upper()):
             raise DamagedArchive("a record fails its digest")
         yield headers, block
 
@@ -144,16 +176,18 @@ def write_archives(pages: DataFrame, archive_rows: int = 20_000) -> DataFrame:
                     name, count = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = store.open_output_stream(f"{base}/{name}", compression=None)
                 digest = "sha1:" + base32_sha1(bytes.fromhex(sha1))
-                block = block or b""
+                block = http_response(block or b"") if latest is None else b""
                 out.write(record_bytes({
                     "WARC-Type": "response" if latest is None else "revisit",
-                    "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>",
+                    "WARC-Record-ID": record_id(page, sha1),
+                    "WARC-Date": datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
+                    "Content-Type": HTTP if latest is None else None,
                     "WARC-Target-URI": url and " ".join(url.split()),
                     "X-Page-ID": page, "X-Payload-Length": size,
                     "WARC-Payload-Digest": digest,
-                    "WARC-Block-Digest": digest if latest is None else
-                    "sha1:" + base32_sha1(hashlib.sha1(block).digest()),
+                    "WARC-Block-Digest": "sha1:" + base32_sha1(hashlib.sha1(block).digest()),
                     "WARC-Profile": None if latest is None else REVISIT,
+                    "WARC-Refers-To": None if latest is None else record_id(latest, sha1),
                     "X-Refers-To-Page-ID": latest}, block))
                 count += 1
                 if count >= archive_rows:
@@ -169,7 +203,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Records of the archives whose addresses are listed in ``path``.
 
     Returns ``page_id, url, record_type, payload_bytes, payload_digest, refers_to`` and
-    ``payload`` (null for revisits). A damaged archive fails the job.
+    ``payload`` (null but for responses). Archives of other programs are read too: what
+    their records don't say about the payload is taken from it, and page ids are null. A
+    damaged archive fails the job.
     """
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()),
                         ("record_type", pa.string()), ("payload_bytes", pa.int64()),
@@ -185,12 +221,14 @@ def read_archives(archives: DataFrame) -> DataFrame:
             rows, held = [], 0
             with store.open_input_stream(path, compression=None) as archive:
                 for headers, block in read_records(archive):
-                    kind = headers["warc-type"]
+                    kind, payload = headers["warc-type"], payload_of(headers, block)
+                    said = headers.get("warc-payload-digest", "")
                     rows.append((number(headers.get("x-page-id")), headers.get("warc-target-uri"),
-                                 kind, int(headers["x-payload-length"]),
-                                 headers["warc-payload-digest"].removeprefix("sha1:"),
+                                 kind, int(headers.get("x-payload-length", len(payload))),
+                                 said.removeprefix("sha1:") if said.startswith("sha1:")
+                                 else base32_sha1(hashlib.sha1(payload).digest()),
                                  number(headers.get("x-refers-to-page-id")),
-                                 block if kind == "response" else None))
+                                 payload if kind == "response" else None))
                     held += len(block)
                     if held > 4 << 20 or len(rows) >= 5000:
                         yield _batch(rows, schema)

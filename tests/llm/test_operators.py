@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import gzip
+import hashlib
 import io
 import os
 import random
@@ -153,6 +154,10 @@ def test_contamination_matches_plain_search(docs, empty, spark):
     assert rows(found, "doc_id", "n_words", "n_hit", F.size("items"),
                 F.sha2(F.array_join("items", ","), 256), "contaminated") == sorted(
         plain.contamination(odd_texts(), [x for x in items if x[0] is not None]), key=repr)
+    blocks = phrase_index.contamination(docs, tests, block_bytes=50)
+    same = ["doc_id", "n_words", "n_hit", "items", "near_items", "contaminated"]
+    assert rows(blocks, *same) == rows(found, *same)
+    assert phrase_index.contamination(empty, tests, block_bytes=50).isEmpty()
     assert phrase_index.contamination(empty, tests).isEmpty()
     assert phrase_index.contamination(docs, tests.where("false")).where("n_hit > 0").isEmpty()
 
@@ -176,6 +181,16 @@ def test_shards_hold_every_row_once(docs, empty):
     assert sharding.hilbert_shards(empty).isEmpty()
 
 
+def test_one_odd_value_does_not_hide_the_others(spark):
+    sites = [""] + [f"https://site{i % 40:02}.example/page" for i in range(1599)] + [None] * 10
+    docs = spark.createDataFrame([(s,) for s in sites], "source string").repartition(5)
+    cuts = sharding.text_cuts(docs, "source", 8)
+    assert len(cuts) == 7 and cuts == sorted(cuts)
+    sizes = [sum(a <= (s or "") < b for s in sites)
+             for a, b in zip(["", *cuts], [*cuts, "~"], strict=True)]
+    assert max(sizes) - min(sizes) <= 80  # two sites
+
+
 def test_shared_lines_stay_once(spark, empty):
     shared, own = prose(7, 60), prose(8, 20)
     docs = spark.createDataFrame(
@@ -231,6 +246,51 @@ def test_trie_counts_match_separate_search():
         assert trie.count(word) == -best(word)[1]
 
 
+def test_token_counts_of_odd_rows(docs, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    scores = token_counts.zipf_scores(path)
+
+    def tokens(word: bytes) -> int:
+        table = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            table.append(max((table[i][0] + scores[word[i:end]], table[i][1] - 1)
+                             for i in range(end) if word[i:end] in scores))
+        return -table[-1][1]
+
+    texts = [(i, [b" " + w for w in (t or "").encode().split()]) for i, t in odd_texts()]
+    known = {w: tokens(w) for _, words in texts for w in words}
+    assert rows(token_counts.count_tokens(docs, path), "doc_id", "n_pretokens", "n_tokens") == sorted(
+        ((i, len(words), sum(known[w] for w in words)) for i, words in texts), key=repr)
+    assert token_counts.count_tokens(empty, path).isEmpty()
+
+
+def test_words_kept_beside_the_trie_are_bounded(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_HELD", 50_000)
+    trie = token_counts.ScoreTrie({b"a": -1.0, b"b": -1.0})
+    for i in range(300):
+        assert trie.count(b"a" * 900 + f"{i:b}".encode().translate(bytes.maketrans(b"01", b"ab"))
+                          ) == 900 + len(f"{i:b}")
+    assert sum(map(len, trie.counts)) < 52_000
+
+
+def test_texts_are_dropped_by_the_first_broken_rule(docs, empty):
+    def never(stats):
+        raise AssertionError("a later rule ran")
+
+    short = quality_rules.Rule("short", lambda s: s.n_words < 10**9)
+    assert quality_rules.without_broken(docs, [short, quality_rules.Rule("never", never)]).isEmpty()
+    kept = quality_rules.without_broken(docs, quality_rules.RULES)
+    judged = quality_rules.judge(docs, quality_rules.RULES).where("kept")
+    assert kept.columns == docs.columns and rows(kept, "doc_id") == rows(judged, "doc_id")
+    assert quality_rules.without_broken(empty, quality_rules.RULES).isEmpty()
+
+
+def test_few_rows_pass_that_are_not_asked_for(spark):
+    ids = spark.range(0, 100_000, 50)
+    passed = {r.id for r in near_duplicates.likely(spark.range(100_000), "id", ids).collect()}
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 2100
+
+
 def test_archives_give_back_every_page(spark):
     html = ["<p>x</p>", "<p>x</p>", None, "", "é" * 100_000, "WARC/1.1\r\n\r\n"]
     pages = spark.createDataFrame([(i, f"http://a/{i}", h) for i, h in enumerate(html)],
@@ -244,6 +304,42 @@ def test_archives_give_back_every_page(spark):
     assert warc.read_archives(warc.write_archives(pages.where("false"))).isEmpty()
 
 
+def test_archives_of_other_programs_are_read(spark, tmp_path):
+    """The records are made up, in the form that crawlers write."""
+    page = b"<p>made up</p>"
+    answer = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" + page
+    records = [
+        b"WARC/1.0\r\nWARC-Type: warcinfo\r\nContent-Length: 3\r\n\r\na:b\r\n\r\n",
+        b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a/\r\n"
+        b"Content-Type: application/http; msgtype=response\r\nWARC-Block-Digest: sha256:00\r\n"
+        b"Content-Length: %d\r\n\r\n%s\r\n\r\n" % (len(answer), answer)]
+    (tmp_path / "other.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    listed = spark.createDataFrame([(f"file://{tmp_path}/other.warc.gz",)], "path string")
+    info, found = warc.read_archives(listed).collect()
+    assert (info.record_type, info.payload_bytes, info.payload) == ("warcinfo", 3, None)
+    assert (found.page_id, found.url, found.payload_bytes, bytes(found.payload)) == (
+        None, "http://a/", len(page), page)
+    assert found.payload_digest == warc.base32_sha1(hashlib.sha1(page).digest())
+
+
+def test_written_records_have_what_the_format_demands(spark):
+    pages = spark.createDataFrame([(1, "http://a/1", "x"), (2, "http://a/2", "x")],
+                                  "page_id long, url string, html string").coalesce(1)
+    path = warc.write_archives(pages).first().path
+    store, inner = warc.file_system(path)
+    with store.open_input_stream(inner, compression=None) as archive:
+        heads = {h["warc-type"]: h for h, _ in warc.read_records(archive)}
+    assert all({"warc-record-id", "warc-date", "content-length"} <= set(h) for h in heads.values())
+    assert heads["revisit"]["warc-refers-to"] == heads["response"]["warc-record-id"]
+
+
+def test_storage_is_never_taken_for_a_local_folder():
+    for address in ("dbfs:/x", "wasbs://a@b/x"):
+        with pytest.raises(ValueError, match="storage"):
+            warc.file_system(address)
+    assert warc.file_system("file:/tmp/x")[1] == warc.file_system("file:///tmp/x")[1] == "/tmp/x"
+
+
 def test_damaged_archives_are_refused():
     block = b"text"
     good = warc.record_bytes({"WARC-Block-Digest": "sha1:" + warc.base32_sha1(b"\0" * 20)}, block)
