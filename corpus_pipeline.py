@@ -15,7 +15,7 @@ from salesflow.llm.queries import fitted_toxicity, vocabulary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity classifier does not reject."""
+    """Rows that the toxicity classifier does not reject; equal texts stay or go together."""
     model = fitted_toxicity(docs, spark, root)
     return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
 
@@ -30,16 +30,38 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
             .select(*docs.columns))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` of each row, since ids can be missing or repeated."""
+    return written(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Row numbers in place of ids, and texts."""
+    return rows.select(F.col("_row").alias("doc_id"), "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
-    extra = (near_duplicates.near_duplicates(docs).where("not kept").select("doc_id").distinct())
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near-duplicates, the one with the smallest id.
+
+    Repeated rows are copies of each other; rows without an id stay only if none of their
+    group has one. Null and blank texts are in no group and all stay.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates.near_duplicates(by_row(rows)).select(
+        F.col("doc_id").alias("_row"), "component_id")
+    several = groups.where("_row != component_id").select("component_id").distinct()
+    members = groups.join(several, "component_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"].alias("first"))
+    extra = members.join(first, "component_id").where("_row != first").select("_row")
+    return rows.join(extra, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that do not hold benchmark passages."""
-    found = phrase_index.contamination(docs, read_corpus(spark, root, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id").distinct(), "doc_id",
+    """Rows that do not hold benchmark passages, each judged by its own text."""
+    rows = numbered(docs)
+    found = phrase_index.contamination(by_row(rows), read_corpus(spark, root, "benchmark"))
+    return rows.join(found.where("contaminated").select(F.col("doc_id").alias("_row")), "_row",
                      "left_anti").select(*docs.columns)
 
 
