@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.llm.common import slices, spaced_words, utf8, written
@@ -25,6 +25,7 @@ LINKS_A_TASK = 200_000  # what one task's union-find holds, about 40 MB
 USUAL = 100_000  # most shingles that are ordered by how many documents hold them
 HEADS = 16  # members each bucket is first compared with; every turn takes as many times more
 MAP = [f"map_{i}" for i in range(8)]
+ID_BITS = 1 << 24  # bits that stand for a set of ids in every task, about 10 MB
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                  0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53], np.uint64)
 
@@ -86,8 +87,18 @@ def bands(values: np.ndarray, rows: int = ROWS) -> np.ndarray:
     return total.view(np.int64)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """A map of 512 bits, as eight numbers, of which every shingle flips one.
+
+    Two maps differ in no more bits than their sets in shingles.
+    """
+    flips = np.bincount((mixed(shingles ^ _ODD[0]) & np.uint64(511)).astype(int), minlength=512)
+    return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
+
+
 def _signed(docs: DataFrame, width: int) -> DataFrame:
-    """Per document the size of its set, a 128-bit digest of it, and its band keys."""
+    """Per document the size of its set, a 128-bit digest and a parity map of it, and its
+    band keys."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -96,13 +107,29 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
                                 np.uint64).view(np.int64) for c in _ODD[4:]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 *map(pa.array, digests),
+                 *map(pa.array, digests), *map(pa.array, np.array([parity(s) for s in sets]).T),
                  pa.array([bands(signature(s)) if len(s) else None for s in sets],
                           pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "bands"])
+                ["doc_id", "n_shingles", "digest_a", "digest_b", *MAP, "bands"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        apply, "doc_id long, n_shingles long, digest_a long, digest_b long, bands array<long>")
+        apply, "doc_id long, n_shingles long, digest_a long, digest_b long, "
+               + "".join(f"{c} long, " for c in MAP) + "bands array<long>")
+
+
+def likely(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in the one column of ``ids``, and few others.
+
+    A bit map of fixed size stands for the ids in every task, so that a join after this
+    doesn't shuffle wide rows which it would drop.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(ID_BITS))
+
+    maps = (ids.select(bit(ids.columns[0]).alias("_bit")).groupBy(F.expr("_bit div 64").alias("_word"))
+            .agg(F.expr("bit_or(shiftleft(1L, cast(_bit % 64 as int)))").alias("_bits")))
+    return (rows.withColumn("_bit", bit(key)).join(F.broadcast(maps), F.expr("_bit div 64 = _word"))
+            .where("shiftright(_bits, cast(_bit % 64 as int)) & 1 = 1").select(*rows.columns))
 
 
 def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
@@ -116,14 +143,15 @@ def _sets_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 ["node", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(ids, "doc_id").distinct()
-    return texts.mapInArrow(apply, "node long, shingles array<long>")
+    texts = likely(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", ids)
+    return texts.join(ids, "doc_id").distinct().mapInArrow(apply, "node long, shingles array<long>")
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets reach ``percent`` of Jaccard similarity."""
-    both = (pairs.join(sets.withColumnsRenamed({"node": "a", "shingles": "of_a"}), "a")
-            .join(sets.withColumnsRenamed({"node": "b", "shingles": "of_b"}), "b"))
+    of_a, of_b = (likely(sets, "node", pairs.select(c)).select(
+        F.col("node").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
+    both = pairs.join(of_a, "a").join(of_b, "b")
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(100 * shared >= percent * (F.size("of_a") + F.size("of_b") - shared)
                       ).select("a", "b")
@@ -186,6 +214,26 @@ def first_pairs(nodes: DataFrame) -> DataFrame:
             .distinct())
 
 
+def fits(percent: int, size: str, other: str) -> Column:
+    """Whether two sets can be similar by their sizes and parity maps.
+
+    ``other`` is what the names of the second set's columns begin with. The bits in which
+    the maps differ bound from below what the sets do not have in common.
+    """
+    sizes = F.col(size), F.col(f"{other}{size}")
+    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"{other}{c}"))) for c in MAP)
+    return ((100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+            & ((100 + percent) * apart <= (100 - percent) * sum(sizes)))
+
+
+def possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) that can be similar."""
+    own = nodes.select("node", "size", *MAP)
+    other = own.select(*(F.col(c).alias(f"b_{c}") for c in own.columns))
+    return (pairs.join(own, F.col("a") == F.col("node")).join(other, F.col("b") == F.col("b_node"))
+            .where(fits(percent, "size", "b_")).select("a", "b"))
+
+
 def loose(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``node`` ids that share a band with a node of another group."""
     members = nodes.join(groups, "node", "left").select(
@@ -218,14 +266,18 @@ def openings(sets: DataFrame, percent: int) -> DataFrame:
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for node, own in zip(*batch.columns, strict=True):
-                own = own.values.to_numpy()
-                n = len(own) * (100 - percent) // 100 + 1
-                first = own[np.argsort(usual.get_indexer(own), kind="stable")][:n]
+            sets = [x.values.to_numpy() for x in batch.column("shingles")]
+            sizes = np.array([len(x) for x in sets], np.int64)
+            taken = sizes * (100 - percent) // 100 + 1
+            if len(sets):
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(first), pa.array(np.full(len(first), node.as_py())),
-                     pa.array(np.full(len(first), len(own))),
-                     pa.array(len(own) - np.arange(len(first)))],
+                    [pa.array(np.concatenate([
+                        x[np.argsort(usual.get_indexer(x), kind="stable")][:n]
+                        for x, n in zip(sets, taken, strict=True)])),
+                     pa.array(np.repeat(batch.column("node").to_numpy(), taken)),
+                     pa.array(np.repeat(sizes, taken)),
+                     pa.array(np.concatenate([size - np.arange(n) for size, n in
+                                              zip(sizes, taken, strict=True)]))],
                     ["shingle", "node", "size", "rest"])
 
     return sets.select("node", "shingles").mapInArrow(
@@ -249,25 +301,6 @@ def in_buckets(members: DataFrame) -> DataFrame:
         *members.columns, F.floor(share * F.col("count")).alias("place"))
 
 
-def parities(sets: DataFrame) -> DataFrame:
-    """``node`` and a map of 512 bits, of which every shingle of its set flips one.
-
-    Two maps differ in no more bits than their sets in shingles.
-    """
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            maps = [np.packbits(np.bincount(
-                (mixed(s.values.to_numpy().view(np.uint64) ^ _ODD[0]) & np.uint64(511)).astype(int),
-                minlength=512).astype(np.uint8) & 1).view(np.int64) for s in batch.column("shingles")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("node"), *map(pa.array, np.array(maps).reshape(-1, 8).T)],
-                ["node", *MAP])
-
-    return sets.select("node", "shingles").mapInArrow(
-        apply, ", ".join(["node long", *(f"{c} long" for c in MAP)]))
-
-
 def across_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``members`` whose bucket holds several groups, with their ``component``."""
     placed = members.join(groups, "node", "left").select(
@@ -282,17 +315,15 @@ def with_heads(members: DataFrame, below: int, percent: int) -> DataFrame:
     similar, where one of the two has a ``place`` under ``below``.
 
     Similar sets share no shingle before the first one they share, so in that bucket
-    the shorter ``rest`` bounds what they have in common. The bits in which their maps
-    differ bound from below what they do not have in common.
+    the shorter ``rest`` bounds what they have in common.
     """
     heads = members.where(F.col("place") < below).select(
         "shingle", *(F.col(c).alias(f"head_{c}") for c in ("node", "size", "rest", "component", *MAP)))
-    both = F.col("size") + F.col("head_size")
-    apart = sum(F.bit_count(F.col(c).bitwiseXOR(F.col(f"head_{c}"))) for c in MAP)
-    fits = (((100 + percent) * F.least("rest", "head_rest") >= percent * both)
-            & ((100 + percent) * apart <= (100 - percent) * both))
+    shared = ((100 + percent) * F.least("rest", "head_rest")
+              >= percent * (F.col("size") + F.col("head_size")))
     return (members.join(heads, (members.shingle == heads.shingle)
-                         & (F.col("component") != F.col("head_component")) & fits)
+                         & (F.col("component") != F.col("head_component"))
+                         & shared & fits(percent, "size", "head_"))
             .select(F.greatest("node", "head_node").alias("a"),
                     F.least("node", "head_node").alias("b")).distinct())
 
@@ -317,23 +348,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = written(
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("digest_a", "digest_b")
         .agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"),
+             F.any_value("n_shingles").alias("size"), *(F.any_value(c).alias(c) for c in MAP),
              F.any_value("bands").alias("bands")), "near-duplicates-nodes")
     checked = written(first_pairs(nodes), "near-duplicates-pairs")
     # Every node that shares a band is in a first pair, so later turns need no other nodes.
     sets = written(_sets_of(docs, checked.select("a").union(checked.select("b")).distinct()
                             .toDF("doc_id"), width), "near-duplicates-sets")
-    links = written(confirmed(checked, sets, percent), "near-duplicates-links")
+    likely_pairs = written(possible(checked, nodes, percent), "near-duplicates-pairs")
+    links = written(confirmed(likely_pairs, sets, percent), "near-duplicates-links")
     groups = components(links)
-    left = sets.join(written(loose(nodes.join(sets.select("node"), "node", "left_semi"), groups),
-                             "near-duplicates-left"), "node", "left_semi")
-    members, below = in_buckets(openings(left, percent)).join(parities(left), "node"), HEADS
+    left = written(loose(nodes.join(sets.select("node"), "node", "left_semi"), groups),
+                   "near-duplicates-left")
+    opened = written(openings(sets, percent).join(left, "node", "left_semi"),
+                     "near-duplicates-openings")
+    members, below = in_buckets(opened).join(nodes.select("node", *MAP), "node"), HEADS
     while True:
         members = written(across_groups(members, groups), "near-duplicates-members")
         if members.isEmpty():
             break
         pairs = written(with_heads(members, below, percent)
                         .join(checked, ["a", "b"], "left_anti"), "near-duplicates-pairs")
-        more = written(confirmed(pairs, left, percent), "near-duplicates-links")
+        more = written(confirmed(pairs, sets, percent), "near-duplicates-links")
         checked = checked.union(pairs)
         if not more.isEmpty():
             groups = components(groups.toDF("a", "b").union(more))
