@@ -87,37 +87,41 @@ def _range_spans(ranges: DataFrame) -> DataFrame:
     The next character must be greater than ``above`` and less than ``below``; null
     means no bound, and a key that ends has the empty text there.
     """
-    return (ranges.selectExpr("*", "request.start_key AS lo", "nullif(request.stop_key, '') AS hi")
+    return (ranges.selectExpr("request", "tbl", "start_key AS lo", "nullif(stop_key, '') AS hi")
             .where("hi IS NULL OR lo < hi")
             .selectExpr("*", "if(hi IS NULL, -1, size(filter(sequence(0, length(lo)), "
                         "i -> i > 0 AND startswith(hi, left(lo, i))))) AS c")
             .selectExpr("request", "tbl", f"inline({RANGE_SPANS})"))
 
 
-def _prefixes_of_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` once per beginning of ``row_key`` that is as long as a ``wanted`` prefix.
+def _prefixes_of_keys(keys: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``keys`` once per beginning of ``row_key`` that is as long as a ``wanted`` prefix.
 
     The lengths are few: no more than the longest requested key has characters.
     """
     lengths = wanted.groupBy("tbl").agg(F.collect_set(F.length("prefix")).alias("lengths"))
-    return (rows.join(lengths, "tbl")
-            .select(*rows.columns, F.explode("lengths").alias("n")).where("n <= length(row_key)")
+    return (keys.join(lengths, "tbl")
+            .select("tbl", "row_key", F.explode("lengths").alias("n")).where("n <= length(row_key)")
             .withColumn("prefix", F.expr("left(row_key, n)")))
 
 
-def _wanted_prefixes(store: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
-    """Requests as row-key prefixes; ``whole`` ones match only a key of that length."""
-    requests = (scans.where(F.col("kind").isin(kinds) & F.col("start_key").isNotNull())
-                .groupBy(*scans.columns).agg(F.count("*").cast("int").alias("copies"))
-                .select(F.struct("*").alias("request"), "tbl"))
-    plain = requests.where("request.kind != 'range'").selectExpr(
-        "request", "tbl", "request.start_key AS prefix", "request.kind = 'get' AS whole")
+def _wanted_prefixes(keys: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
+    """Requests as row-key prefixes; ``whole`` ones match only a key of that length.
+
+    ``request`` is what an answer needs: the scan's id and, if only some columns are
+    asked for, these in ``named``.
+    """
+    requests = scans.where(F.col("kind").isin(kinds) & F.col("start_key").isNotNull()).selectExpr(
+        "struct(scan_id, if(kind = 'columns' AND coalesce(size(qualifiers), 0) > 0, "
+        "struct(family, qualifiers), null) AS named) AS request", "tbl", "kind", "start_key", "stop_key")
+    plain = requests.where("kind != 'range'").selectExpr(
+        "request", "tbl", "start_key AS prefix", "kind = 'get' AS whole")
     if "range" not in kinds:
         return plain
-    spans = _range_spans(requests.where("request.kind = 'range'"))
+    spans = _range_spans(requests.where("kind = 'range'"))
     bounded = spans.where("above IS NOT NULL OR below IS NOT NULL")
     # The characters that do follow a bound's prefix in the store, at most an alphabet each.
-    following = (_prefixes_of_keys(store.select("tbl", "row_key"), bounded)
+    following = (_prefixes_of_keys(keys, bounded)
                  .join(bounded.select("tbl", "prefix").distinct(), ["tbl", "prefix"], "left_semi")
                  .selectExpr("tbl", "prefix", "substring(row_key, n + 1, 1) AS next").distinct())
     longer = (bounded.join(following, ["tbl", "prefix"])
@@ -133,27 +137,22 @@ def scan(store: DataFrame, scans: DataFrame, kinds: list[str]) -> DataFrame:
     ``get`` reads the row ``start_key``; ``prefix`` and ``columns`` read rows that begin
     with it, ``columns`` only the named ones if any are; ``range`` reads rows from
     ``start_key`` up to ``stop_key``, not included (empty: no bound). A null
-    ``start_key`` finds nothing. Every request becomes a few exact prefixes, so the
-    store is filtered by one equi-join before the newest versions are taken.
+    ``start_key`` finds nothing. Every request becomes a few exact prefixes, which
+    equi-joins match with the row keys alone. The newest versions are taken once for all
+    requests and join last, so no shuffle carries a cell once per request.
     """
-    wanted = _wanted_prefixes(store, scans, kinds)
-    keys = wanted.where("whole").select("request", "tbl", F.col("prefix").alias("row_key"))
-    found = store.join(keys, ["tbl", "row_key"]).select("request", *CELL_COLUMNS)
+    keys = store.select("tbl", "row_key").distinct()
+    wanted = _wanted_prefixes(keys, scans, kinds)
+    asked = wanted.where("whole").select("request", "tbl", F.col("prefix").alias("row_key"))
     if kinds != ["get"]:
         prefixes = wanted.where("NOT whole").drop("whole")
-        found = found.union(_prefixes_of_keys(store, prefixes).join(prefixes, ["tbl", "prefix"])
-                            .select("request", *CELL_COLUMNS))
-    named = F.expr("request.kind != 'columns' OR coalesce(size(request.qualifiers), 0) <= 0 OR "
-                   "(family = request.family AND array_contains(request.qualifiers, qualifier))")
-    # Two requests may share a scan_id, so a number made from all its columns tells them apart.
-    which = ["scan_id", "copies", "number"]
-    newest = F.max(F.struct("version", "value"))
-    return (found.where(named).select("request.scan_id", "request.copies",
-                                      F.xxhash64("request").alias("number"), *CELL_COLUMNS)
-            .groupBy(*which, *CELL_KEY).agg(newest.alias("newest"))
-            .select("scan_id", *CELL_KEY, "newest.version", "newest.value",
-                    F.explode(F.expr("array_repeat(0, copies)")).alias("copy"))
-            .select(*SCAN_OUTPUT))
+        asked = asked.union(_prefixes_of_keys(keys, prefixes).join(prefixes, ["tbl", "prefix"])
+                            .select("request", "tbl", "row_key"))
+    named = F.expr("request.named IS NULL OR (family = request.named.family AND "
+                   "array_contains(request.named.qualifiers, qualifier))")
+    # A merge join deals the answers out by row; a broadcast would leave all of a common prefix in one task.
+    return (asked.join(current_cells(store).hint("merge"), ["tbl", "row_key"]).where(named)
+            .select("request.scan_id", *CELL_COLUMNS))
 
 
 # ---------------------------------------------------------------- writes

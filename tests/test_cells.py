@@ -134,3 +134,14 @@ def test_ranges_equal_plain_comparison(spark):
     found = sorted((r.scan_id, r.row_key, r.version) for r in cells.scan(store, reqs, ["range"]).collect())
     assert found == sorted((i, k, 2) for i, (lo, hi) in enumerate(bounds) for k in keys
                            if k >= lo and (not hi or k < hi))
+
+
+def joins_before_shuffling(spark, kind):
+    """True if nothing is shuffled once requests and cells are joined; made-up requests."""
+    reqs = spark.createDataFrame([(1, "person_info", kind, "rk_001", "rk_007", "base_info", ["name"])], SCAN_COLS)
+    plan = cells.scan(cells_frame(spark, STORE), reqs, [kind])._jdf.queryExecution().executedPlan().toString()
+    return plan.index("Join") < plan.index("Exchange")
+
+
+def test_named_columns_are_not_shuffled_once_a_request(spark):
+    assert joins_before_shuffling(spark, "columns")
