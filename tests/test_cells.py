@@ -145,3 +145,7 @@ def joins_before_shuffling(spark, kind):
 
 def test_named_columns_are_not_shuffled_once_a_request(spark):
     assert joins_before_shuffling(spark, "columns")
+
+
+def test_prefix_answers_are_not_shuffled_once_a_request(spark):
+    assert joins_before_shuffling(spark, "prefix")
