@@ -149,3 +149,15 @@ def test_named_columns_are_not_shuffled_once_a_request(spark):
 
 def test_prefix_answers_are_not_shuffled_once_a_request(spark):
     assert joins_before_shuffling(spark, "prefix")
+
+
+def test_mixed_requests_meet_only_current_cells(spark):
+    """No join sees a version of a cell that is not its newest; made-up requests."""
+    kinds = ["get", "prefix", "columns", "range"]
+    reqs = spark.createDataFrame([(i, "person_info", k, "rk_001", "rk_007", None, None)
+                                  for i, k in enumerate(kinds)], SCAN_COLS)
+    found = cells.scan(cells_frame(spark, STORE), reqs, kinds)
+    assert sorted((r.scan_id, r.version) for r in found.where("qualifier = 'name'").collect()) == [
+        (0, 12), (1, 12), (2, 12), (3, 12)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
