@@ -161,3 +161,7 @@ def test_mixed_requests_meet_only_current_cells(spark):
         (0, 12), (1, 12), (2, 12), (3, 12)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Join") < plan.index("Aggregate")
+
+
+def test_range_answers_are_not_shuffled_once_a_request(spark):
+    assert joins_before_shuffling(spark, "range")
