@@ -165,3 +165,7 @@ def test_mixed_requests_meet_only_current_cells(spark):
 
 def test_range_answers_are_not_shuffled_once_a_request(spark):
     assert joins_before_shuffling(spark, "range")
+
+
+def test_get_answers_are_not_shuffled_once_a_request(spark):
+    assert joins_before_shuffling(spark, "get")
