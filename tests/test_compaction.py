@@ -81,7 +81,7 @@ def test_a_later_application_reads_only_new_files(spark, tmp_root):
 def test_a_rewritten_file_gives_the_new_result(spark, tmp_root):
     os.makedirs(f"{tmp_root}/in")
     table = f"{tmp_root}/in/order_msgs.parquet"
-    shutil.copy(f"{sf_dir('sf0.001')}/order_msgs.parquet", table)
+    shutil.copyfile(f"{sf_dir('sf0.001')}/order_msgs.parquet", table)
     small = streams.grand_total_stream(spark, f"{tmp_root}/in").first().order_num
     write_parts(f"{sf_dir('sf0.01')}/order_msgs.parquet", f"{tmp_root}/new", "arrival_ts", 1)
     shutil.copy(f"{tmp_root}/new/part-000.parquet", table)
