@@ -33,10 +33,11 @@ BAD_AMOUNT = "bad_amount"
 def line_tokens(value: Column) -> Column:
     """Non-empty TAB-separated tokens of a line after deleting CR and LF.
 
-    ``translate`` deletes characters without a regex and a one-character
-    ``split`` takes the JVM's non-regex fast path; empty tokens are removed.
+    ``translate`` deletes characters without a regex, but only few lines need it; a
+    one-character ``split`` takes the JVM's non-regex fast path; empty tokens are removed.
     """
-    cleaned = F.translate(value, "\r\n", "")
+    broken = value.contains("\r") | value.contains("\n")
+    cleaned = F.when(broken, F.translate(value, "\r\n", "")).otherwise(value)
     return F.array_remove(F.split(cleaned, "\t"), "")
 
 
@@ -76,17 +77,23 @@ def double_amount(token: Column) -> Column:
                   F.coalesce(special, body.try_cast("double")))
 
 
-def parse_fields(value: Column, amount: str = "decimal",
-                 tokens: Column | None = None) -> dict[str, Column]:
+def order_amount(tokens: Column, amount: str = "decimal") -> Column:
+    """The amount of a tokenized line, null when not acceptable."""
+    token = amount_token(tokens)
+    return decimal_amount(token) if amount == "decimal" else double_amount(token)
+
+
+def parse_fields(value: Column, amount: str = "decimal", tokens: Column | None = None,
+                 amt: Column | None = None) -> dict[str, Column]:
     """Expressions for the parsed order fields and the reject reason.
 
     ``amount`` is ``"decimal"`` (exact money, the default) or ``"double"``.
     ``reason`` is null for an accepted line.  ``tokens`` may name a column
-    that already holds ``line_tokens(value)``, so the split runs once per row.
+    that already holds ``line_tokens(value)``, and ``amt`` one with its
+    ``order_amount``, so that both are worked out once per row.
     """
     tokens = line_tokens(value) if tokens is None else tokens
-    token = amount_token(tokens)
-    amt = decimal_amount(token) if amount == "decimal" else double_amount(token)
+    amt = order_amount(tokens, amount) if amt is None else amt
     reason = (F.when(value.isNull(), F.lit(NULL_VALUE))
               .when(F.size(tokens) < 4, F.lit(TOO_FEW_FIELDS))
               .when(amt.isNull(), F.lit(BAD_AMOUNT)))

@@ -39,5 +39,5 @@ def decimal_text(col: Column) -> Column:
 
 def strip_leading_zeros(col: Column) -> Column:
     """Remove leading ``0`` characters; an all-zero text becomes ``0``."""
-    stripped = F.regexp_replace(col, r"^0+", "")
+    stripped = F.ltrim(col, F.lit("0"))
     return F.when((stripped == "") & (F.length(col) > 0), F.lit("0")).otherwise(stripped)

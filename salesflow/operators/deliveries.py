@@ -4,14 +4,17 @@ Landed rows are deliveries: a record ``(kafka_partition, kafka_offset)`` is
 delivered once per attempt of its batch, and a delivery may land twice as an
 exact copy.  Jobs either work per delivery (replay handling) or per record
 (totals, where every delivery of a record carries the same line).
+
+Aggregates that carry a text sort their input.  Copies are few, so rows are dealt
+out by key first and sorted once, in small parts, not file by file before that.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.orders import line_tokens, parse_fields
+from salesflow.functions.orders import line_tokens, order_amount, parse_fields
 from salesflow.schemas import DELIVERY_KEY, RECORD_KEY
 
 ORDER_FIELDS = ["order_id", "order_amt", "create_date", "province_id"]
@@ -20,10 +23,12 @@ ORDER_FIELDS = ["order_id", "order_amt", "create_date", "province_id"]
 def distinct_deliveries(msgs: DataFrame) -> DataFrame:
     """One row per delivery ``(batch_id, attempt, partition, offset)``.
 
-    Copies of a delivery are equal rows, so any one of them stands for it;
-    the aggregate drops copies map-side before the shuffle.
+    Copies of a delivery are equal rows, so any one of them stands for it.  Rows
+    of one batch with near offsets stay together, so its totals combine well later.
     """
-    return msgs.dropDuplicates(DELIVERY_KEY)
+    blocks = msgs.withColumn("_block", F.expr("kafka_offset div 1000"))
+    return (blocks.repartition("batch_id", "_block")
+            .dropDuplicates([*DELIVERY_KEY, "_block"]).drop("_block"))
 
 
 def distinct_records(msgs: DataFrame) -> DataFrame:
@@ -35,7 +40,7 @@ def distinct_records(msgs: DataFrame) -> DataFrame:
     the first that is not null in that order.
     """
     order = "struct(arrival_ts, batch_id, attempt)"
-    return (msgs.groupBy(*RECORD_KEY)
+    return (msgs.repartition(*RECORD_KEY).groupBy(*RECORD_KEY)
             .agg(F.expr(f"min({order})").alias("first"),
                  *[F.expr(f"min_by({c}, {order}) FILTER (WHERE {c} IS NOT NULL)").alias(c)
                    for c in ("msg_key", "value")])
@@ -50,11 +55,14 @@ def parse_lines(df: DataFrame, amount: str = "decimal") -> DataFrame:
     one-element array).  Filters on the parsed fields cannot be pushed below
     a generator's output, so the optimizer does not substitute the split back
     into every predicate that tests a field: each line is split once, in the
-    stage that reads it.
+    stage that reads it.  The amount, which the reason tests too, is held likewise.
     """
-    holder = F.array(F.struct(line_tokens(F.col("value")).alias("_tokens")))
-    split = df.select("*", F.inline(holder))
-    fields = parse_fields(F.col("value"), amount, tokens=F.col("_tokens"))
+    def once(rows: DataFrame, name: str, column: Column) -> DataFrame:
+        return rows.select("*", F.inline(F.array(F.struct(column.alias(name)))))
+
+    split = once(df, "_tokens", line_tokens(F.col("value")))
+    split = once(split, "_amt", order_amount(F.col("_tokens"), amount))
+    fields = parse_fields(F.col("value"), amount, F.col("_tokens"), F.col("_amt"))
     return split.select(*df.columns, *[c.alias(n) for n, c in fields.items()])
 
 
@@ -76,8 +84,8 @@ def parsed_deliveries(msgs: DataFrame, amount: str = "decimal") -> DataFrame:
 def record_orders(msgs: DataFrame, with_arrival: bool = False) -> DataFrame:
     """Accepted orders, one per record (all deliveries count once).
 
-    Records are collapsed first (one aggregate on the record key, combined
-    map-side), then each record's line is parsed once after the shuffle.
+    Records are collapsed first (one aggregate on the record key), then each
+    record's line is parsed once after the shuffle.
     Every delivery of a record carries the same line; a delivery that landed
     with a null value does not shadow the record's line.  With
     ``with_arrival`` each order also carries the ``arrival_ts`` of the
@@ -86,6 +94,6 @@ def record_orders(msgs: DataFrame, with_arrival: bool = False) -> DataFrame:
     aggs = [F.any_value("value", True).alias("value")]
     if with_arrival:
         aggs.append(F.min("arrival_ts").alias("arrival_ts"))
-    records = msgs.groupBy(*RECORD_KEY).agg(*aggs)
+    records = msgs.repartition(*RECORD_KEY).groupBy(*RECORD_KEY).agg(*aggs)
     keys = RECORD_KEY + (["arrival_ts"] if with_arrival else [])
     return accepted(parse_lines(records), keys)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesflow.functions.orders import decimal_amount, mended_amount
-from salesflow.operators import order_table, profiles
+from salesflow.operators import deliveries, order_table, profiles
 from salesflow.schemas import TOTALS
 from salesflow.streaming import order_load
 from tests.fixtures import cells_frame
@@ -86,6 +87,15 @@ def test_records_that_change_later_are_loaded_once(spark, tmp_root):
         (2, "bad_amount")]
 
 
+@pytest.mark.parametrize("single", [deliveries.distinct_deliveries, deliveries.distinct_records,
+                                    deliveries.record_orders])
+def test_copies_are_sorted_only_after_the_shuffle(spark, single):
+    rows = single(spark.createDataFrame([delivery(1, 1, 0, 5, "1.00")] * 2, LINES))
+    assert rows.count() == 1
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+
+
 def test_profiles_take_current_cells_only(spark):
     def cell(row, family, column, version, value):
         return ("person_info", row, family, column, version, value)
