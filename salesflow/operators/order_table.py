@@ -18,16 +18,17 @@ DAY = r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2}( |$)"
 
 def order_day(text: Column) -> Column:
     """The day that a text starts with, as yyyy-MM-dd or yyyy/MM/dd; null if there is none."""
-    day = F.translate(F.substring(text, 1, 10), "/", "-")
+    start = F.substring(text, 1, 10)
+    day = F.when(start.contains("/"), F.translate(start, "/", "-")).otherwise(start)
     return F.when(text.rlike(DAY) & ~day.startswith("0000"), day.try_cast("date"))
 
 
-def clean_orders(orders: DataFrame) -> DataFrame:
-    """Typed orders: one row per accepted record, of every day, with null for no real day."""
+def clean_orders(orders: DataFrame, *more: Column | str) -> DataFrame:
+    """Typed orders of every day, with null for no real day, and the columns in ``more``."""
     return orders.select(
         "kafka_partition", "kafka_offset", "arrival_ts", "order_id", "order_amt",
         order_day(F.col("create_date")).alias("order_day"),
-        strip_leading_zeros(F.col("province_id")).alias("province"))
+        strip_leading_zeros(F.col("province_id")).alias("province"), *more)
 
 
 def period_report(orders: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from salesflow.streaming.runs import run_folder
 
 def _loaded(spark: SparkSession, root: str) -> str:
     """The folder of the order table, after everything new was taken in."""
-    base = run_folder(spark, "order-table", root, "order_msgs")
+    base = run_folder(spark, "loaded-orders", root, "order_msgs")
     order_load.start_order_load(spark, root, base).awaitTermination()
     return base
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -87,6 +88,14 @@ def test_records_that_change_later_are_loaded_once(spark, tmp_root):
         (2, "bad_amount")]
 
 
+def test_orders_and_quarantine_are_written_together(spark, tmp_root):
+    order_load.OrderLoad(tmp_root)(spark.createDataFrame(
+        [delivery(1, 1, 0, 5, "1.00"), delivery(1, 1, 1, 5, "x")], LINES), 0)
+    folders = sorted(f for f in os.listdir(f"{tmp_root}/loaded/epoch=0") if "=" in f)
+    assert folders == ["accepted=false", "accepted=true"]
+    assert "order_day=2014-08-19" in os.listdir(f"{tmp_root}/loaded/epoch=0/accepted=true")
+
+
 @pytest.mark.parametrize("single", [deliveries.distinct_deliveries, deliveries.distinct_records,
                                     deliveries.record_orders])
 def test_copies_are_sorted_only_after_the_shuffle(spark, single):
