@@ -7,7 +7,8 @@ Per micro-batch (epoch ``N``) the job
    for the epoch's batch-id range, which Parquet statistics prune to the
    newest files because batch ids grow with arrival);
 2. parses the lines and quarantines rejects with a reason (the ``seen``
-   history keeps the raw line and reason of every rejected delivery);
+   history keeps the raw line and reason of every rejected delivery, and the
+   fields of accepted ones, from which the next step reads them);
 3. aggregates the accepted orders to per (batch, attempt, day, province)
    deltas and keeps them all; what a batch contributes under the replay rule is
    worked out anew from every delta it has so far, and the change goes to
@@ -30,10 +31,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesflow.operators.deliveries import parse_lines
+from salesflow.operators.deliveries import distinct_deliveries, parse_lines
 from salesflow.operators.replay import restated_deltas, skip_replay_deltas
 from salesflow.operators.totals import batch_deltas, merge_totals, sum_amount
-from salesflow.schemas import DELIVERY_KEY, SUM_AMOUNT, TOTALS, TOTALS_KEY
+from salesflow.schemas import AMOUNT, DELIVERY_KEY, SUM_AMOUNT, TOTALS, TOTALS_KEY
 from salesflow.sources.tables import read_table_stream
 from salesflow.streaming.epochs import latest_epoch, merge_epochs, read_epochs, write_epoch
 
@@ -47,6 +48,10 @@ SEEN = T.StructType([T.StructField("batch_id", T.LongType()),
                      T.StructField("kafka_offset", T.LongType()),
                      T.StructField("value", T.StringType()),
                      T.StructField("reason", T.StringType())])
+# What the history holds of an epoch until it is merged.
+PARSED = T.StructType([*SEEN.fields, T.StructField("order_amt", AMOUNT),
+                       T.StructField("create_date", T.StringType()),
+                       T.StructField("province_id", T.StringType())])
 DELTAS = T.StructType([T.StructField("batch_id", T.LongType()),
                        T.StructField("attempt", T.IntegerType())] + list(TOTALS.fields))
 SINK = T.StructType([T.StructField("batch_id", T.LongType())] + list(TOTALS.fields))
@@ -74,29 +79,22 @@ class TotalsIngest:
         # A live topic carries no batch ids: the micro-batch is the batch.
         batch = (batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch).cast("bigint")))
                  .withColumn("attempt", F.coalesce("attempt", F.lit(1))))
-        deliveries = batch.dropDuplicates(DELIVERY_KEY).persist()
-        try:
-            bounds = deliveries.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if bounds[0] is not None:
-                self._ingest(spark, deliveries, bounds[0], bounds[1], epoch)
-        finally:
-            deliveries.unpersist()
+        low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+        if low is not None:
+            self._ingest(spark, distinct_deliveries(batch), low, high, epoch)
 
     def _ingest(self, spark: SparkSession, deliveries: DataFrame, lo: int, hi: int,
                 epoch: int) -> None:
         in_range = F.col("batch_id").between(lo, hi)
         seen = read_epochs(spark, self.base, "seen", SEEN, before=epoch).where(in_range)
         fresh = deliveries.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
-        parsed = parse_lines(fresh).persist()
-        try:
-            # Delivery history and quarantine in one table: every new delivery's
-            # key, plus the raw line and reason when it was rejected.
-            rejected = F.col("reason").isNotNull()
-            write_epoch(parsed.select(*DELIVERY_KEY, F.when(rejected, F.col("value")).alias("value"),
-                                      "reason"), self.base, "seen", epoch)
-            write_epoch(batch_deltas(parsed), self.base, "deltas", epoch)
-        finally:
-            parsed.unpersist()
+        # Delivery history and quarantine in one table: every new delivery's key, its
+        # order, or the raw line and reason when it was rejected.
+        rejected = F.col("reason").isNotNull()
+        write_epoch(parse_lines(fresh).withColumn("value", F.when(rejected, F.col("value")))
+                    .select(*PARSED.fieldNames()), self.base, "seen", epoch)
+        parsed = read_epochs(spark, self.base, "seen", PARSED, only=[epoch])
+        write_epoch(batch_deltas(parsed), self.base, "deltas", epoch)
         new = read_epochs(spark, self.base, "deltas", DELTAS, only=[epoch])
         prior = (read_epochs(spark, self.base, "deltas", DELTAS, before=epoch).where(in_range)
                  .join(new.select("batch_id").distinct(), "batch_id", "left_semi")
