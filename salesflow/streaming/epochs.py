@@ -7,10 +7,13 @@ epochs after it, so a merge takes effect at the moment it is complete.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 EPOCH, MERGED = "epoch", "merged"
+LISTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def epoch_path(base: str, name: str, epoch: int) -> str:
@@ -49,6 +52,17 @@ def complete_epochs(spark: SparkSession, base: str, name: str, kind: str = EPOCH
                   and path_exists(spark, f"{base}/{name}/{label}/_SUCCESS"))
 
 
+@contextmanager
+def joint_listing(spark: SparkSession):
+    """List many folders with one task a core; a task for each folder costs far more."""
+    before = spark.conf.get(LISTING)
+    spark.conf.set(LISTING, str(spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING, before)
+
+
 def next_epoch(spark: SparkSession, base: str, name: str) -> int:
     """A number above those of all epochs, unfinished ones included."""
     labels = [x for x in subfolders(spark, f"{base}/{name}") if x.startswith(f"{EPOCH}=")]
@@ -76,7 +90,8 @@ def read_epochs(spark: SparkSession, base: str, name: str, schema: T.StructType,
         parts.append(spark.read.schema(full).parquet(f"{base}/{name}/{MERGED}={merged[-1]}"))
     if epochs:
         paths = [epoch_path(base, name, e) for e in epochs]
-        parts.append(spark.read.schema(full).option("basePath", f"{base}/{name}").parquet(*paths))
+        with joint_listing(spark):
+            parts.append(spark.read.schema(full).option("basePath", f"{base}/{name}").parquet(*paths))
     if not parts:
         return spark.createDataFrame([], full).where("false")  # lets the planner prune it
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])

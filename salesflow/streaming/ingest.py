@@ -36,7 +36,7 @@ from salesflow.operators.replay import restated_deltas, skip_replay_deltas
 from salesflow.operators.totals import batch_deltas, merge_totals, sum_amount
 from salesflow.schemas import AMOUNT, DELIVERY_KEY, SUM_AMOUNT, TOTALS, TOTALS_KEY
 from salesflow.sources.tables import read_table_stream
-from salesflow.streaming.epochs import latest_epoch, merge_epochs, read_epochs, write_epoch
+from salesflow.streaming.epochs import joint_listing, latest_epoch, merge_epochs, read_epochs, write_epoch
 
 # What a batch contributes, given the deltas of all its attempts.
 MODES = {"skip": skip_replay_deltas, "restate": restated_deltas, "additive": lambda d: d}
@@ -194,9 +194,10 @@ def sink_parts(spark: SparkSession, base: str) -> DataFrame:
     old = kept.join(batches, "batch_id", "left_anti").select(*names, F.lit(True).alias("in_snapshot"))
     if not live:
         return old
-    return spark.read.schema(SINK).option("basePath", f"{base}/sink").parquet(
-        *(f"{base}/sink/batch_id={b}" for b in live)).select(
-        *names, F.lit(False).alias("in_snapshot")).unionByName(old)
+    with joint_listing(spark):
+        rows = spark.read.schema(SINK).option("basePath", f"{base}/sink").parquet(
+            *(f"{base}/sink/batch_id={b}" for b in live))
+    return rows.select(*names, F.lit(False).alias("in_snapshot")).unionByName(old)
 
 
 def sink_rows(spark: SparkSession, base: str) -> DataFrame:

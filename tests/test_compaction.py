@@ -43,6 +43,18 @@ def test_old_batches_leave_one_row_a_key(spark, handler):
     assert keys(ingest.sink_parts(spark, handler.base)) == folded
 
 
+def test_many_batches_are_listed_by_few_tasks(spark, tmp_root):
+    own, context, n = ingest.TotalsIngest(f"{tmp_root}/ingest"), spark.sparkContext, 50
+    taken(spark, own, [delivery(b, 1, b, 0, "1.00") for b in range(n)], 0)
+    context.setJobGroup(tmp_root, "listing")
+    rows = ingest.sink_rows(spark, own.base)
+    tracker = context.statusTracker()
+    stages = [s for j in tracker.getJobIdsForGroup(tmp_root) for s in tracker.getJobInfo(j).stageIds]
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert all(info.numTasks < n for s in stages if (info := tracker.getStageInfo(s)))
+    assert rows.count() == n
+
+
 def test_few_batches_are_not_folded(spark, handler):
     before = rows_of(ingest.sink_parts(spark, handler.base))
     ingest.compact(spark, handler.base, 6)
