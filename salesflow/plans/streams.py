@@ -41,7 +41,7 @@ def order_totals_stream_opaque(spark: SparkSession, root: str) -> DataFrame:
 
 
 def totals_sink(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.sink_rows(spark, _ingest(spark, root, "skip"))
+    return ingest.sink_history(spark, _ingest(spark, root, "skip"))
 
 
 def totals_sink_current(spark: SparkSession, root: str) -> DataFrame:
@@ -50,8 +50,7 @@ def totals_sink_current(spark: SparkSession, root: str) -> DataFrame:
 
 def sink_compaction(spark: SparkSession, root: str, recent: int = 10) -> DataFrame:
     """The totals sink after all but its ``recent`` newest batches were folded together."""
-    base = run_folder(spark, "compacted-totals", root, "order_msgs")
-    ingest.start_totals_ingest(spark, root, base).awaitTermination()
+    base = _ingest(spark, root, "skip")
     ingest.compact(spark, base, recent)
     return ingest.sink_parts(spark, base)
 

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,14 +79,17 @@ class TotalsIngest:
         # A live topic carries no batch ids: the micro-batch is the batch.
         batch = (batch.withColumn("batch_id", F.coalesce("batch_id", F.lit(epoch).cast("bigint")))
                  .withColumn("attempt", F.coalesce("attempt", F.lit(1))))
-        low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
-        if low is not None:
-            self._ingest(spark, distinct_deliveries(batch), low, high, epoch)
-
-    def _ingest(self, spark: SparkSession, deliveries: DataFrame, lo: int, hi: int,
+        seen = read_epochs(spark, self.base, "seen", SEEN, before=epoch)
+        in_range = F.lit(True)
+        if not seen.isEmpty():  # a backlog without history is not read just for its range
+            low, high = batch.agg(F.min("batch_id"), F.max("batch_id")).first()
+            if low is None:
+                return
+            in_range = F.col("batch_id").between(low, high)
+        self._ingest(spark, distinct_deliveries(batch), seen.where(in_range), in_range, epoch)
+
+    def _ingest(self, spark: SparkSession, deliveries: DataFrame, seen: DataFrame, in_range: Column,
                 epoch: int) -> None:
-        in_range = F.col("batch_id").between(lo, hi)
-        seen = read_epochs(spark, self.base, "seen", SEEN, before=epoch).where(in_range)
         fresh = deliveries.join(seen.select(*DELIVERY_KEY), DELIVERY_KEY, "left_anti")
         # Delivery history and quarantine in one table: every new delivery's key, its
         # order, or the raw line and reason when it was rejected.
@@ -177,27 +180,44 @@ def current_totals(spark: SparkSession, base: str) -> DataFrame:
             .where(F.col("order_num") > 0))
 
 
-def sink_parts(spark: SparkSession, base: str) -> DataFrame:
-    """All rows of the sink, with ``in_snapshot`` for those that a snapshot holds.
+def _complete_batches(spark: SparkSession, base: str) -> DataFrame:
+    """Batches whose folders are complete, with the epochs that wrote them."""
+    return read_epochs(spark, base, "batches", BATCHES)
+
+
+def _batch_ids(batches: DataFrame) -> list[int]:
+    return sorted(row.batch_id for row in batches.select("batch_id").distinct().collect())
+
+
+def _batch_folders(spark: SparkSession, base: str, batches: list[int]) -> DataFrame:
+    """The rows in the folders of these batches."""
+    if not batches:
+        return spark.createDataFrame([], SINK).where("false")
+    with joint_listing(spark):
+        return spark.read.schema(SINK).option("basePath", f"{base}/sink").parquet(
+            *(f"{base}/sink/batch_id={b}" for b in batches)).select(*SINK.fieldNames())
+
 
-    Batch folders count once they are complete. Of the batches that a snapshot stands for,
-    only folders written after it are read, and these replace the snapshot's rows.
+def _snapshot_and_batches(spark: SparkSession, base: str) -> tuple[DataFrame, list[int]]:
+    """The snapshot's rows that still count, and the batches to read from their folders.
+
+    Of the batches that a snapshot stands for, only folders written after it are read, and
+    these replace the snapshot's rows.
     """
     last = latest_epoch(spark, base, "snapshot")
-    batches = read_epochs(spark, base, "batches", BATCHES)
+    batches = _complete_batches(spark, base)
     kept = read_epochs(spark, base, "snapshot", SNAPSHOT, only=[] if last is None else [last])
     if last is not None:
         below = kept.agg(F.max("below")).first()[0]
         batches = batches.where((F.col("batch_id") >= below) | (F.col("epoch") > last))
-    live = sorted({row.batch_id for row in batches.select("batch_id").distinct().collect()})
-    names = SINK.fieldNames()
-    old = kept.join(batches, "batch_id", "left_anti").select(*names, F.lit(True).alias("in_snapshot"))
-    if not live:
-        return old
-    with joint_listing(spark):
-        rows = spark.read.schema(SINK).option("basePath", f"{base}/sink").parquet(
-            *(f"{base}/sink/batch_id={b}" for b in live))
-    return rows.select(*names, F.lit(False).alias("in_snapshot")).unionByName(old)
+    return kept.join(batches, "batch_id", "left_anti").select(*SINK.fieldNames()), _batch_ids(batches)
+
+
+def sink_parts(spark: SparkSession, base: str) -> DataFrame:
+    """All rows of the sink, with ``in_snapshot`` for those that a snapshot holds."""
+    kept, live = _snapshot_and_batches(spark, base)
+    return (_batch_folders(spark, base, live).withColumn("in_snapshot", F.lit(False))
+            .unionByName(kept.withColumn("in_snapshot", F.lit(True))))
 
 
 def sink_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -205,6 +225,11 @@ def sink_rows(spark: SparkSession, base: str) -> DataFrame:
     return sink_parts(spark, base).drop("in_snapshot")
 
 
+def sink_history(spark: SparkSession, base: str) -> DataFrame:
+    """The sink's rows of every batch, from the batch folders, those that were folded included."""
+    return _batch_folders(spark, base, _batch_ids(_complete_batches(spark, base)))
+
+
 def compact(spark: SparkSession, base: str, recent: int = 10) -> None:
     """Fold old batches of the sink, and the delivery history, into one snapshot each.
 
@@ -217,14 +242,20 @@ def compact(spark: SparkSession, base: str, recent: int = 10) -> None:
         return
     for name, schema in (("seen", SEEN), ("deltas", DELTAS), ("applied", SINK), ("batches", BATCHES)):
         merge_epochs(spark, base, name, schema, last)
-    rows = sink_rows(spark, base)
-    highest = rows.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(recent + 1).collect()
+    kept, live = _snapshot_and_batches(spark, base)
+    folded = kept.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(recent + 1).collect()
+    highest = sorted({*live, *(row.batch_id for row in folded)}, reverse=True)[:recent + 1]
     if len(highest) <= recent:
         return
-    below = highest[recent - 1].batch_id
+    below = highest[recent - 1]
+    old = [b for b in live if b < below]
+    if not old and all(row.batch_id < below for row in folded):
+        return
+    rows = _batch_folders(spark, base, old).unionByName(
+        kept.where(F.col("batch_id") < below))
     newest = F.max_by(F.struct(*SINK.fieldNames()), "batch_id").alias("row")
-    write_epoch(rows.where(F.col("batch_id") < below).groupBy(*TOTALS_KEY).agg(newest).select(
-        "row.*", F.lit(below).alias("below")), base, "snapshot", last)
+    write_epoch(rows.groupBy(*TOTALS_KEY).agg(newest).select("row.*", F.lit(below).alias("below")),
+                base, "snapshot", last)
 
 
 def sink_current(spark: SparkSession, base: str) -> DataFrame:

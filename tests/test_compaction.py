@@ -55,6 +55,28 @@ def test_many_batches_are_listed_by_few_tasks(spark, tmp_root):
     assert rows.count() == n
 
 
+def test_compaction_folds_the_sink_that_other_jobs_read(spark, tmp_root):
+    """One ingest serves all, and the history of every batch stays readable."""
+    write_parts(f"{sf_dir('sf0.01')}/order_msgs.parquet", f"{tmp_root}/in/order_msgs.parquet", "arrival_ts", 1)
+    before = rows_of(streams.totals_sink(spark, f"{tmp_root}/in"))
+    current = rows_of(streams.totals_sink_current(spark, f"{tmp_root}/in"))
+    base = run_folder(spark, "order-totals-skip", f"{tmp_root}/in", "order_msgs")
+    folded = streams.sink_compaction(spark, f"{tmp_root}/in")
+    assert all(base in path for path in folded.inputFiles())
+    assert 0 < folded.where("in_snapshot").count() < folded.count() < sum(before.values())
+    assert rows_of(streams.totals_sink(spark, f"{tmp_root}/in")) == before
+    assert rows_of(streams.totals_sink_current(spark, f"{tmp_root}/in")) == current
+
+
+def test_fewer_recent_batches_fold_more(spark, tmp_root):
+    own = ingest.TotalsIngest(f"{tmp_root}/ingest")
+    taken(spark, own, [delivery(b, 1, b, b, "1.00", "2" if b == 0 else "1") for b in range(6)], 0)
+    ingest.compact(spark, own.base, 4)
+    ingest.compact(spark, own.base, 2)
+    assert keys(ingest.sink_parts(spark, own.base)) == [
+        (0, "2", "1.00", True), (3, "1", "3.00", True), (4, "1", "4.00", False), (5, "1", "5.00", False)]
+
+
 def test_few_batches_are_not_folded(spark, handler):
     before = rows_of(ingest.sink_parts(spark, handler.base))
     ingest.compact(spark, handler.base, 6)
